@@ -1,0 +1,19 @@
+"""Join helpers that broadcast only a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup side may have to be broadcast.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_small_or_shuffle(big: DataFrame, lookup: DataFrame, on: list[str], how: str = "left",
+                          max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a lookup table, broadcasting it only when it holds at most
+    ``max_rows`` rows (counted first). A larger lookup takes a shuffle join,
+    where adaptive execution splits skewed keys."""
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(lookup), on, how)
+    return big.join(lookup, on, how)
