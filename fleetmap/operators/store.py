@@ -20,14 +20,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from fleetmap.functions import columns as C
 from fleetmap.operators.graph import decode_vertices, tag_roles
 from fleetmap.sources.tables import STORE_EDGES_SCHEMA, STORE_NODES_SCHEMA
 
-_NODES_WITH_SEQ = T.StructType(STORE_NODES_SCHEMA.fields + [T.StructField("seq", T.IntegerType())])
-_EDGES_WITH_SEQ = T.StructType(STORE_EDGES_SCHEMA.fields + [T.StructField("seq", T.IntegerType())])
+_SNAPSHOT_SCHEMA = T.StructType(STORE_NODES_SCHEMA.fields + STORE_EDGES_SCHEMA.fields + [
+    T.StructField("seq", T.IntegerType()), T.StructField("kind", T.StringType())])
+_SNAPSHOT_TYPES = {f.name: f.dataType for f in STORE_NODES_SCHEMA.fields + STORE_EDGES_SCHEMA.fields}
 
 NODE_COLUMNS = ("id", "ip", "category", "lastupdatetime", "timestamp")
 EDGE_COLUMNS = ("src", "dst", "type")
@@ -190,52 +190,64 @@ def snapshot_diff(before: Store, after: Store) -> DataFrame:
 class SnapshotStore:
     """Committed store snapshots under one root folder.
 
-    Layout: ``nodes/seq=N``, ``edges/seq=N`` and ``commits/seq=N`` (one row:
-    seq, run_id, run_ms). A snapshot counts only once its commit row exists,
-    and the commit is written after both tables, so a stop at any point leaves
-    either the previous committed state or the new one. A rerun of an
-    uncommitted step rewrites only that step's folders.
+    Layout: ``data/seq=N/kind=node`` and ``data/seq=N/kind=edge`` hold one
+    snapshot, written by a single job so the node merge that edges depend on
+    is computed once; ``commits/<seq>-<run_id>-<run_ms>`` is an empty marker
+    created after the data. A snapshot counts only once its marker exists, so a
+    stop at any point leaves the previous committed state or the new one, and
+    a rerun of an uncommitted step rewrites only that step's folder. Markers go
+    through the Hadoop FileSystem API, so any shared file system works.
     """
 
-    COMMIT_SCHEMA = "seq int, run_id bigint, run_ms bigint"
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema("run_id bigint, run_ms bigint, seq int") \
-                .option("basePath", f"{self.root}/commits").parquet(f"{self.root}/commits")
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.COMMIT_SCHEMA)
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def committed(self) -> list[tuple[int, int, int]]:
+        """(seq, run_id, run_ms) of every committed snapshot, in seq order."""
+        marker_dir = self._path(f"{self.root}/commits")
+        if not self._fs.exists(marker_dir):
+            return []
+        found = []
+        for status in self._fs.listStatus(marker_dir):
+            seq, run_id, run_ms = status.getPath().getName().split("-")
+            found.append((int(seq), int(run_id), int(run_ms)))
+        return sorted(found)
 
     def latest_seq(self) -> int:
-        """The newest committed step, 0 when nothing is committed (a one-row metadata read)."""
-        row = self.commits().agg(F.max("seq").alias("m")).first()
-        return int(row["m"]) if row and row["m"] is not None else 0
+        """The newest committed step, 0 when nothing is committed."""
+        done = self.committed()
+        return done[-1][0] if done else 0
 
-    def _table(self, name: str, schema, seq: int | None = None) -> DataFrame:
-        df = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}") \
-            .parquet(f"{self.root}/{name}")
-        if seq is not None:
-            df = df.where(F.col("seq") == F.lit(seq))
-        return df
+    def _data(self, path: str) -> DataFrame:
+        return self.spark.read.schema(_SNAPSHOT_SCHEMA).option("basePath", f"{self.root}/data").parquet(path)
 
     def read(self, seq: int) -> Store:
-        return Store(self._table("nodes", _NODES_WITH_SEQ, seq).select(*NODE_COLUMNS),
-                     self._table("edges", _EDGES_WITH_SEQ, seq).select(*EDGE_COLUMNS))
+        data = self._data(f"{self.root}/data/seq={seq}")
+        return Store(data.where(F.col("kind") == "node").select(*NODE_COLUMNS),
+                     data.where(F.col("kind") == "edge").select(*EDGE_COLUMNS))
 
     def history(self) -> Store:
         """Every committed snapshot, with its ``seq`` column."""
-        committed = self.commits().select("seq")
-        return Store(self._table("nodes", _NODES_WITH_SEQ).join(committed, "seq", "left_semi"),
-                     self._table("edges", _EDGES_WITH_SEQ).join(committed, "seq", "left_semi"))
+        seqs = [seq for seq, _, _ in self.committed()]
+        if not seqs:
+            empty = self.spark.createDataFrame([], _SNAPSHOT_SCHEMA)
+            return Store(empty.select(*NODE_COLUMNS, "seq"), empty.select(*EDGE_COLUMNS, "seq"))
+        data = self._data(f"{self.root}/data").where(F.col("seq").isin(seqs))
+        return Store(data.where(F.col("kind") == "node").select(*NODE_COLUMNS, "seq"),
+                     data.where(F.col("kind") == "edge").select(*EDGE_COLUMNS, "seq"))
 
     def write(self, seq: int, run_id: int, run_ms: int, store: Store) -> Store:
-        """Write one snapshot and commit it; returns the committed tables."""
-        store.nodes.select(*NODE_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/nodes/seq={seq}")
-        store.edges.select(*EDGE_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/edges/seq={seq}")
-        self.spark.createDataFrame([(int(run_id), int(run_ms))], "run_id bigint, run_ms bigint") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/commits/seq={seq}")
+        """Write one snapshot, then its commit marker; returns the committed tables."""
+        nulls = {c: F.lit(None).cast(t) for c, t in _SNAPSHOT_TYPES.items()}
+        nodes = store.nodes.select(F.lit("node").alias("kind"), *NODE_COLUMNS,
+                                   *[nulls[c].alias(c) for c in EDGE_COLUMNS])
+        edges = store.edges.select(F.lit("edge").alias("kind"), *[nulls[c].alias(c) for c in NODE_COLUMNS],
+                                   *EDGE_COLUMNS)
+        nodes.unionByName(edges).write.mode("overwrite").partitionBy("kind") \
+            .parquet(f"{self.root}/data/seq={seq}")
+        self._fs.create(self._path(f"{self.root}/commits/{seq}-{int(run_id)}-{int(run_ms)}"), True).close()
         return self.read(seq)

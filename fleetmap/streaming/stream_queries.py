@@ -22,6 +22,7 @@ from fleetmap.operators.links import edge_labels
 from fleetmap.operators.store import SnapshotStore, Store
 from fleetmap.plans import common
 from fleetmap.plans.jobs import refresh_with_run
+from fleetmap.plans.sql_fragments import LINE_REGEX
 from fleetmap.session import new_work_dir
 from fleetmap.sources.tables import CONN_LINES_SCHEMA
 
@@ -215,3 +216,43 @@ def stream_store_refresh_query(spark: SparkSession, tables_dir: str) -> DataFram
     final, _ = stream_store_refresh(spark, _lines_path(tables_dir), common.runs(spark, tables_dir),
                                     common.store(spark, tables_dir), new_work_dir(spark, "stream-store"))
     return final.nodes
+
+
+# ------------------------------------------------------------ reference SQL
+
+_ON_TIME_LINES_CTE = f"""
+one_line AS (
+  SELECT DISTINCT l.line_id, l.run_id, l.value, l.received_at, r.started_at,
+         l.received_at <= r.started_at + INTERVAL {ON_TIME_HOURS} HOURS AS on_time,
+         CAST(floor((epoch_us(l.received_at) - epoch_us(r.started_at)) / 1000000) AS BIGINT) AS delay_s
+  FROM conn_lines l JOIN collect_runs r USING (run_id)
+)"""
+
+STREAM_RUN_LINE_COUNTS_SQL = f"""
+WITH {_ON_TIME_LINES_CTE}
+SELECT r.run_id,
+       count(t.line_id) FILTER (WHERE t.on_time) AS on_time,
+       count(t.line_id) FILTER (WHERE NOT t.on_time) AS late,
+       count(t.line_id) FILTER (WHERE t.on_time AND t.value IS NOT NULL
+                                AND regexp_matches(t.value, '{LINE_REGEX}')) AS parsed_on_time,
+       max(t.delay_s) AS max_delay_s
+FROM collect_runs r LEFT JOIN one_line t ON t.run_id = r.run_id
+GROUP BY r.run_id"""
+
+STREAM_NEW_DEPENDENCIES_SQL = f"""
+WITH {_ON_TIME_LINES_CTE},
+parsed AS (
+  SELECT run_id, started_at, received_at,
+         regexp_extract(value, '{LINE_REGEX}', 2) AS ip_1, regexp_extract(value, '{LINE_REGEX}', 3) AS port_1,
+         regexp_extract(value, '{LINE_REGEX}', 4) AS ip_2, regexp_extract(value, '{LINE_REGEX}', 5) AS port_2
+  FROM one_line WHERE on_time AND value IS NOT NULL AND regexp_matches(value, '{LINE_REGEX}')
+),
+oriented AS (
+  SELECT run_id, started_at, received_at,
+         CASE WHEN port_1 < port_2 THEN ip_2 ELSE ip_1 END AS ip_s,
+         CASE WHEN port_1 < port_2 THEN ip_1 ELSE ip_2 END AS ip_d
+  FROM parsed
+)
+SELECT ip_s, ip_d, run_id AS first_run_id, received_at AS first_received_at FROM oriented
+WHERE ip_s <> ip_d
+QUALIFY row_number() OVER (PARTITION BY ip_s, ip_d ORDER BY started_at, run_id, received_at) = 1"""
