@@ -99,45 +99,52 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return joined.select("address", F.col("label").alias("component"), F.col("size").cast("bigint"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iter: int = 200) -> DataFrame:
-    """address and PageRank score (summing to 1), dangling mass spread evenly.
-
-    Power iteration until the largest change of any score is below ``tol``
-    relative to it, which puts every score well within 1e-4 of the fixed point.
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 500,
+             check_every: int = CHECKPOINT_EVERY) -> DataFrame:
+    """address and PageRank score (summing to 1); a node without out-edges
+    spreads its score evenly over all nodes.
+
+    Iterates the leaking form x <- (1 - d)/N + d * P^T x, where the mass of
+    nodes without out-edges is dropped, and normalises once at the end. The
+    teleport and the spread of that mass are both uniform, so the normalised
+    result is exactly the PageRank with uniform spreading, while no step needs
+    a global sum. Steps chain lazily; every ``check_every`` steps the scores
+    are checkpointed and the largest relative change decides whether to stop.
+    Contributions combine map-side before the shuffle on the target address.
+    The error left after a step is at most d / (1 - d) times that step's
+    change, so ``tol`` = 1e-6 leaves every score within about 6e-6 of the
+    fixed point.
     """
     g = _prepare(edges)
     spark = edges.sparkSession
     nodes = (g.select(F.col("a").alias("address")).unionByName(g.select(F.col("b").alias("address")))
-             .distinct())
-    outdeg = g.groupBy(F.col("a").alias("address")).agg(F.count(F.lit(1)).alias("outdeg"))
-    base = nodes.join(outdeg, "address", "left").select(
-        "address", F.coalesce("outdeg", F.lit(0)).alias("outdeg")).checkpoint(eager=True)
-    n = base.count()
+             .distinct()).checkpoint(eager=True)
+    n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "address string, score double")
-    weighted = g.join(base.select(F.col("address").alias("a"), "outdeg"), "a") \
-        .select("a", "b", (F.lit(1.0) / F.col("outdeg")).alias("w")).checkpoint(eager=True)
-    scores = base.select("address", "outdeg", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
-    dangling = scores.where(F.col("outdeg") == 0).agg(F.sum("score")).first()[0] or 0.0
-    cached = None
+    outdeg = g.groupBy("a").agg(F.count(F.lit(1)).alias("outdeg"))
+    weighted = g.join(outdeg, "a").select("a", "b", (F.lit(damping) / F.col("outdeg")).alias("w")) \
+        .checkpoint(eager=True)
+    teleport = (1.0 - damping) / n
+    x = nodes.select("address", F.lit(teleport).alias("x"))
     for i in range(1, max_iter + 1):
-        contrib = (weighted.join(scores.select(F.col("address").alias("a"), "score"), "a")
-                   .groupBy(F.col("b").alias("address")).agg(F.sum(F.col("score") * F.col("w")).alias("c")))
-        teleport = (1.0 - damping) / n + damping * dangling / n
-        new = (scores.select("address", "outdeg", F.col("score").alias("old")).join(contrib, "address", "left")
-               .select("address", "outdeg", "old",
-                       (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("score")))
-        new = new.checkpoint(eager=True) if i % CHECKPOINT_EVERY == 0 else new.cache()
-        stats = new.agg(F.sum(F.when(F.col("outdeg") == 0, F.col("score")).otherwise(0.0)).alias("d"),
-                        F.max(F.abs(F.col("score") - F.col("old")) / F.col("score")).alias("delta")).first()
-        if cached is not None:
-            cached.unpersist()
-        cached = new if new.is_cached else None
-        scores = new.select("address", "outdeg", "score")
-        dangling = stats["d"] or 0.0
-        if stats["delta"] is None or stats["delta"] < tol:
-            break
-    return scores.select("address", "score")
+        # x is read once per step (a plan that used it twice would double with every chained step).
+        spread = x.join(weighted, x["address"] == weighted["a"], "left").select(F.explode(F.array(
+            F.struct(F.col("address"), F.col("x").alias("old"), F.lit(0.0).alias("c")),
+            F.struct(F.col("b").alias("address"), F.lit(None).cast("double").alias("old"),
+                     (F.col("x") * F.col("w")).alias("c")))).alias("r")).select("r.*")
+        step = spread.where(F.col("address").isNotNull()).groupBy("address").agg(
+            F.max("old").alias("old"), (F.lit(teleport) + F.coalesce(F.sum("c"), F.lit(0.0))).alias("x"))
+        if i % check_every == 0:
+            step = step.checkpoint(eager=True)
+            delta = step.agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
+            x = step.select("address", "x")
+            if delta is None or delta < tol:
+                break
+        else:
+            x = step.select("address", "x")
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("address", (F.col("x") / F.lit(total)).alias("score"))
 
 
 def dependency_tiers(edges: DataFrame) -> DataFrame:

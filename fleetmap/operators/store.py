@@ -226,7 +226,11 @@ class SnapshotStore:
         return self.spark.read.schema(_SNAPSHOT_SCHEMA).option("basePath", f"{self.root}/data").parquet(path)
 
     def read(self, seq: int) -> Store:
-        data = self._data(f"{self.root}/data/seq={seq}")
+        path = f"{self.root}/data/seq={seq}"
+        if not self._fs.exists(self._path(path)):
+            empty = self.spark.createDataFrame([], _SNAPSHOT_SCHEMA)
+            return Store(empty.select(*NODE_COLUMNS), empty.select(*EDGE_COLUMNS))
+        data = self._data(path)
         return Store(data.where(F.col("kind") == "node").select(*NODE_COLUMNS),
                      data.where(F.col("kind") == "edge").select(*EDGE_COLUMNS))
 
@@ -240,6 +244,25 @@ class SnapshotStore:
         return Store(data.where(F.col("kind") == "node").select(*NODE_COLUMNS, "seq"),
                      data.where(F.col("kind") == "edge").select(*EDGE_COLUMNS, "seq"))
 
+    def write_states(self, nodes: DataFrame, edges: DataFrame, steps: list[tuple[int, int, int]]) -> None:
+        """Write many snapshots in one job, then commit them in order.
+
+        ``nodes`` and ``edges`` carry a ``step`` column (1-based index into
+        ``steps``, whose entries are (seq, run_id, run_ms)). Only the folders
+        of these seqs are replaced.
+        """
+        nulls = {c: F.lit(None).cast(t) for c, t in _SNAPSHOT_TYPES.items()}
+        first_seq = steps[0][0]
+        seq = (F.col("step") + F.lit(first_seq - 1)).cast("int").alias("seq")
+        rows = nodes.select(seq, F.lit("node").alias("kind"), *NODE_COLUMNS,
+                            *[nulls[c].alias(c) for c in EDGE_COLUMNS]).unionByName(
+            edges.select(seq, F.lit("edge").alias("kind"), *[nulls[c].alias(c) for c in NODE_COLUMNS],
+                         *EDGE_COLUMNS))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("seq", "kind").parquet(f"{self.root}/data")
+        for seq_no, run_id, run_ms in steps:
+            self._fs.create(self._path(f"{self.root}/commits/{seq_no}-{int(run_id)}-{int(run_ms)}"), True).close()
+
     def write(self, seq: int, run_id: int, run_ms: int, store: Store) -> Store:
         """Write one snapshot, then its commit marker; returns the committed tables."""
         nulls = {c: F.lit(None).cast(t) for c, t in _SNAPSHOT_TYPES.items()}

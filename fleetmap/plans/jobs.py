@@ -23,6 +23,8 @@ from fleetmap.operators.store import (
     run_vertex_keys,
     stamp_run,
 )
+from fleetmap.operators.numbering import dense_number
+from fleetmap.operators.replay import store_states
 from fleetmap.sources.tables import CONN_LINES_SCHEMA
 
 
@@ -45,7 +47,6 @@ def write_graph_files(graph: Graph, out_dir: str, single_file: bool = False, see
         if records is not None:
             X.write_lines(X.audit_record_lines(records), f"{out}/audit_records", single_file)
         pairs = graph.edges.select("ip_s", "ip_d")
-        from fleetmap.operators.numbering import dense_number
         numbered_pairs = dense_number(pairs, ["ip_s", "ip_d"], name="pos")
         X.write_lines(X.audit_pair_lines(numbered_pairs).select(F.lit(0).alias("section"), "pos", "line"),
                       f"{out}/audit_pairs", single_file)
@@ -111,19 +112,26 @@ def refresh_with_run(store: Store, labels: DataFrame, run_ms: int, retention_day
 
 def replay_runs(spark: SparkSession, staged_labels: DataFrame, runs: list[tuple[int, int, int]],
                 initial: Store, snapshots: SnapshotStore, retention_days: int = 30) -> Store:
-    """Apply runs (seq, run_id, run_ms) in seq order, one committed snapshot each.
+    """Apply runs (seq, run_id, run_ms; seqs consecutive from 1) in seq order,
+    one committed snapshot each.
 
     Resumes after the newest committed snapshot, so no run is applied twice
-    after a stop; a rerun of a step that never committed rewrites only it.
+    after a stop. The remaining runs are applied in one pass (see
+    ``store_states``) and their snapshots written by one job, then committed
+    in order; a stop before a commit leaves that run to the next attempt.
     """
     done = snapshots.latest_seq()
-    current = snapshots.read(done) if done else initial
-    for seq, run_id, run_ms in runs:
-        if seq <= done:
-            continue
-        labels = staged_labels.where(F.col("run_id") == F.lit(int(run_id)))
-        current = snapshots.write(seq, run_id, run_ms, refresh_with_run(current, labels, run_ms, retention_days))
-    return current
+    base = snapshots.read(done) if done else initial
+    todo = [r for r in runs if r[0] > done]
+    if not todo:
+        return base
+    steps = spark.createDataFrame([(i + 1, run_id) for i, (_, run_id, _) in enumerate(todo)],
+                                  "step int, run_id bigint")
+    # One row per run to apply: metadata, small whatever the volume of lines.
+    labels = staged_labels.join(F.broadcast(steps), "run_id")
+    nodes, edges = store_states(base, labels, [run_ms for _, _, run_ms in todo], retention_days)
+    snapshots.write_states(nodes, edges, todo)
+    return snapshots.read(todo[-1][0])
 
 
 def complete_runs_in_order(collect_runs: DataFrame) -> list[tuple[int, int, int]]:

@@ -21,7 +21,7 @@ from fleetmap.operators.ingest import orient_connections, parse_lines
 from fleetmap.operators.links import edge_labels
 from fleetmap.operators.store import SnapshotStore, Store
 from fleetmap.plans import common
-from fleetmap.plans.jobs import refresh_with_run
+from fleetmap.plans.jobs import replay_runs
 from fleetmap.plans.sql_fragments import LINE_REGEX
 from fleetmap.session import new_work_dir
 from fleetmap.sources.tables import CONN_LINES_SCHEMA
@@ -155,16 +155,12 @@ def stream_store_refresh(spark: SparkSession, lines_path: str, collect_runs: Dat
     links_schema = "run_id bigint, ip_s string, ip_d string, port string, process string, batch bigint"
 
     def apply_closed(limit_seq: int) -> None:
-        done = snapshots.latest_seq()
-        current = snapshots.read(done) if done else initial
+        if snapshots.latest_seq() >= limit_seq:
+            return
         staged = _read_batches(spark, f"{root}/links", links_schema)
-        for seq, run_id, run_ms, _ in order:
-            if seq <= done or seq > limit_seq:
-                continue
-            run_links = staged.where(F.col("run_id") == F.lit(run_id)).select(
-                "ip_s", "ip_d", "port", "process").distinct()
-            current = snapshots.write(seq, run_id, run_ms,
-                                      refresh_with_run(current, edge_labels(run_links), run_ms, retention_days))
+        labels = edge_labels(staged.select("run_id", "ip_s", "ip_d", "port", "process").distinct(), by=("run_id",))
+        replay_runs(spark, labels, [(seq, run_id, run_ms) for seq, run_id, run_ms, _ in order if seq <= limit_seq],
+                    initial, snapshots, retention_days)
 
     def stage(batch: DataFrame, batch_id: int) -> None:
         timed = batch.select("line_id", "run_id", "value", "received_at", "on_time").persist()
