@@ -65,10 +65,25 @@ def line_matches(value: str | Column = "value") -> Column:
     return F.coalesce(col(value).rlike(LINE_PATTERN), F.lit(False))
 
 
+# The whole line around the leftmost match: a lazy prefix finds the first
+# position where the pattern matches, exactly as a regex search does.
+_WHOLE_LINE = r"(?s)^.*?" + LINE_PATTERN + r".*$"
+
+
+def line_parts(value: str | Column = "value") -> Column:
+    """The six fields of the leftmost match as an array.
+
+    One regex pass rewrites the line to its six groups joined by a space
+    (which no field can hold) and a split separates them: about three times
+    cheaper than one extraction per field. Only meaningful on matching lines.
+    """
+    return F.split(F.regexp_replace(col(value), _WHOLE_LINE, "$1 $2 $3 $4 $5 $6"), " ")
+
+
 def line_fields(value: str | Column = "value") -> list[Column]:
     """The six fields of the leftmost match, named as in ``RECORD_FIELDS``."""
-    return [F.regexp_extract(col(value), LINE_PATTERN, i + 1).alias(name)
-            for i, name in enumerate(RECORD_FIELDS)]
+    parts = line_parts(value)
+    return [parts.getItem(i).alias(name) for i, name in enumerate(RECORD_FIELDS)]
 
 
 # ------------------------------------------------------------ orientation

@@ -123,8 +123,8 @@ def reporting_host_gaps(lines: DataFrame, collect_runs: DataFrame) -> DataFrame:
 def run_statistics(lines: DataFrame, collect_runs: DataFrame, port_order: str = "lexical") -> DataFrame:
     """Per collection run (all statuses): lines, parsed, self_loops, links,
     vertices, edges and long_labels, each computed from that run's lines alone."""
-    ip_1 = F.regexp_extract("value", C.LINE_PATTERN, 2)
-    ip_2 = F.regexp_extract("value", C.LINE_PATTERN, 4)
+    fields = C.line_fields("value")
+    ip_1, ip_2 = fields[1], fields[3]
     parsed = C.line_matches("value")
     line_counts = (one_row_per_line(lines.select("line_id", "run_id", "value"))
                    .groupBy("run_id").agg(

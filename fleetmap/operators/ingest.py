@@ -31,7 +31,25 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = (), value: str = "valu
     Lines are not de-duplicated here: aggregates that only need distinct links
     collapse copies for free, so only line-level outputs pay for that shuffle.
     """
-    return drop_malformed(lines, value).select(*[F.col(c) for c in keep], *C.line_fields(value))
+    # The parsed array comes out of a generator, so later filters and
+    # projections read its elements instead of re-running the regex.
+    parts = drop_malformed(spread_for_parsing(lines.select(*keep, value)), value).select(
+        *[F.col(c) for c in keep], F.explode(F.array(C.line_parts(value))).alias("_parts"))
+    return parts.select(*[F.col(c) for c in keep],
+                        *[F.col("_parts").getItem(i).alias(name) for i, name in enumerate(C.RECORD_FIELDS)])
+
+
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Spread the lines over all task slots before the regex work when the
+    scan yields fewer partitions than the session can run at once (a few large
+    files whose row groups cannot be split). With many input files, as on a
+    cluster, the scan already has enough partitions and nothing moves."""
+    if lines.isStreaming:
+        return lines
+    slots = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < slots:
+        return lines.repartition(slots)
+    return lines
 
 
 def one_row_per_line(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Building blocks of the reference SQL (DuckDB dialect) that tests compare
-queries with. Tables are views under their own names. Each block is a CTE
-list that later blocks extend."""
+"""Building blocks of the DuckDB SQL that states what the queries return; the
+tests compare each query with its statement. Tables are views under their own
+names. Each block is a CTE list that later blocks extend."""
 
 # The line pattern with the whitespace class spelled out (space, tab, LF,
 # vertical tab, form feed, CR), since DuckDB's \S keeps vertical tab.

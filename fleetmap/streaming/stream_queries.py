@@ -214,7 +214,7 @@ def stream_store_refresh_query(spark: SparkSession, tables_dir: str) -> DataFram
     return final.nodes
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------- SQL stating the results
 
 _ON_TIME_LINES_CTE = f"""
 one_line AS (
