@@ -1,7 +1,7 @@
 """Command line for the scheduled jobs.
 
   python -m fleetmap.cli graph   --lines PATH --out DIR [--text] [--numeric-ports] [--single-file] [--audits]
-  python -m fleetmap.cli run     --lines PATH --run-id N --out DIR
+  python -m fleetmap.cli run     --lines PATH --run-id N --out DIR [--run-ms MS]
   python -m fleetmap.cli replay  --tables DIR --work DIR
   python -m fleetmap.cli refresh --tables DIR --work DIR --run-id N
 
@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--lines", required=True)
     r.add_argument("--run-id", type=int, required=True)
     r.add_argument("--out", required=True)
+    r.add_argument("--run-ms", type=int, help="run time in epoch ms; also writes the load script")
     p = sub.add_parser("replay", help="apply every complete run to the store")
     p.add_argument("--tables", required=True)
     p.add_argument("--work", required=True)
@@ -61,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
         dependency_graph_job(spark, lines, args.out, "numeric" if args.numeric_ports else "lexical",
                              args.single_file, args.audits)
     elif args.command == "run":
-        run_dependency_graph_job(spark, args.lines, args.run_id, args.out)
+        run_dependency_graph_job(spark, args.lines, args.run_id, args.out, args.run_ms)
     elif args.command == "replay":
         replay_store_history_job(spark, common.lines(spark, args.tables), common.runs(spark, args.tables),
                                  common.store(spark, args.tables), args.work)

@@ -62,15 +62,10 @@ def write_agent_run(records: DataFrame, connections_path: str, quarantine_path:
     quarantine, partitioned by run_id. Only the run_ids present in this
     delivery are replaced (dynamic partition overwrite), so a rerun of the same
     run adds no duplicates and leaves other runs untouched."""
-    spark = records.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        ingest_agent_records(records, port_order).write.mode("overwrite").partitionBy("run_id") \
-            .parquet(connections_path)
-        quarantine_agent_records(records).write.mode("overwrite").partitionBy("run_id").parquet(quarantine_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    ingest_agent_records(records, port_order).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(connections_path)
+    quarantine_agent_records(records).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(quarantine_path)
 
 
 def fleet_graph_from_agents(records: DataFrame, port_order: str = "lexical") -> DataFrame:

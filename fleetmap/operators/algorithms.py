@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmap.operators.joins import join_small_or_shuffle
+from fleetmap.operators.joins import BROADCAST_MAX_ROWS, join_small_or_shuffle
 from fleetmap.session import ensure_checkpoint_dir
 
 CHECKPOINT_EVERY = 5
@@ -108,8 +108,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
     nodes without out-edges is dropped, and normalises once at the end. The
     teleport and the spread of that mass are both uniform, so the normalised
     result is exactly the PageRank with uniform spreading, while no step needs
-    a global sum. Steps chain lazily; every ``check_every`` steps the scores
-    are checkpointed and the largest relative change decides whether to stop.
+    a global sum. Each step is checkpointed (it is read twice by the next);
+    every ``check_every`` steps the largest relative change decides whether to stop.
     Contributions combine map-side before the shuffle on the target address.
     The error left after a step is at most d / (1 - d) times that step's
     change, so ``tol`` = 1e-6 leaves every score within about 6e-6 of the
@@ -126,23 +126,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
     weighted = g.join(outdeg, "a").select("a", "b", (F.lit(damping) / F.col("outdeg")).alias("w")) \
         .checkpoint(eager=True)
     teleport = (1.0 - damping) / n
-    x = nodes.select("address", F.lit(teleport).alias("x"))
+    # The score table has one row per address, the same in every step, so its
+    # size is checked once: within the bound it is broadcast to the edges and
+    # an address with a huge fan-out never concentrates in one task.
+    small = n <= BROADCAST_MAX_ROWS
+    x = nodes.select("address", F.lit(teleport).alias("x")).checkpoint(eager=True)
     for i in range(1, max_iter + 1):
-        # x is read once per step (a plan that used it twice would double with every chained step).
-        spread = x.join(weighted, x["address"] == weighted["a"], "left").select(F.explode(F.array(
-            F.struct(F.col("address"), F.col("x").alias("old"), F.lit(0.0).alias("c")),
-            F.struct(F.col("b").alias("address"), F.lit(None).cast("double").alias("old"),
-                     (F.col("x") * F.col("w")).alias("c")))).alias("r")).select("r.*")
-        step = spread.where(F.col("address").isNotNull()).groupBy("address").agg(
-            F.max("old").alias("old"), (F.lit(teleport) + F.coalesce(F.sum("c"), F.lit(0.0))).alias("x"))
+        scores = x.select(F.col("address").alias("a"), F.col("x").alias("xa"))
+        contrib = weighted.join(F.broadcast(scores) if small else scores, "a").select(
+            F.col("b").alias("address"), F.lit(None).cast("double").alias("old"), (F.col("xa") * F.col("w")).alias("c"))
+        own = x.select("address", F.col("x").alias("old"), F.lit(0.0).alias("c"))
+        step = own.unionByName(contrib).groupBy("address").agg(
+            F.max("old").alias("old"), (F.lit(teleport) + F.sum("c")).alias("x")).checkpoint(eager=True)
+        x = step.select("address", "x")
         if i % check_every == 0:
-            step = step.checkpoint(eager=True)
             delta = step.agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
-            x = step.select("address", "x")
             if delta is None or delta < tol:
                 break
-        else:
-            x = step.select("address", "x")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("address", (F.col("x") / F.lit(total)).alias("score"))
 

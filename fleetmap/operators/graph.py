@@ -104,6 +104,11 @@ def dedupe_graph(graph: Graph) -> Graph:
     return Graph(graph.vertices.distinct(), graph.edges.distinct())
 
 
+def sorted_vertices(vertices: DataFrame) -> DataFrame:
+    """Distinct vertices in ascending id order, the order they are stored in."""
+    return vertices.distinct().orderBy("id")
+
+
 def build_graph(vertices: DataFrame, edges: DataFrame, default: str = "none") -> Graph:
     """Assemble a graph, adding a placeholder vertex (key ``default``, no ip or
     category) for every edge end that has no vertex. Ids may be of any type."""

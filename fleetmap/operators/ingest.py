@@ -72,6 +72,14 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         "line_id", "run_id", "host", "line_no", "value")
 
 
+def write_quarantine(lines: DataFrame, path: str) -> None:
+    """Write the rejected lines to the quarantine table, partitioned by run_id.
+    Only the runs present in ``lines`` are replaced, so reprocessing a run
+    leaves no duplicates and other runs untouched."""
+    malformed_lines(lines).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("run_id").parquet(path)
+
+
 def orient_connections(records: DataFrame, port_order: str = "lexical",
                        keep: tuple[str, ...] = ("line_id", "run_id")) -> DataFrame:
     """Decide the client (ip_s) and server (ip_d) of each record by its ports.

@@ -79,11 +79,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_dependency_graph_job(spark: SparkSession, lines_path: str, run_id: int, out_dir: str | None = None,
-                             port_order: str = "lexical", single_file: bool = False) -> GraphOutputs:
+                             run_ms: int | None = None, port_order: str = "lexical",
+                             single_file: bool = False) -> GraphOutputs:
     """The per-run job: the graph of one collection run's lines, whenever they
-    were received; vertex ids are positions within this run."""
+    were received; vertex ids are positions within this run. With ``run_ms``
+    the run's graph-database load script is written next to the graph files."""
     lines = read_lines(spark, lines_path).where(F.col("run_id") == F.lit(int(run_id)))
-    return dependency_graph_job(spark, lines, out_dir, port_order, single_file)
+    result = dependency_graph_job(spark, lines, out_dir, port_order, single_file)
+    if out_dir is not None and run_ms is not None:
+        script = X.cypher_script(result.graph, result.numbered_edges, run_ms)
+        X.write_lines(script.select(F.col("phase_no").alias("section"), F.col("batch").alias("pos"),
+                                    F.col("statement").alias("line")),
+                      f"{out_dir.rstrip('/')}/load_script.cypher", single_file)
+    return result
 
 
 # ------------------------------------------------------------- the store

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmap.operators import history as H
 from fleetmap.plans import common
-from fleetmap.plans.jobs import dependency_graph_job
+from fleetmap.plans.jobs import dependency_graph_job, run_dependency_graph_job
 from fleetmap.plans.sql_fragments import RUN_LABELS_CTE
 from fleetmap.session import new_work_dir
 
@@ -124,10 +124,14 @@ def edge_label_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_dependency_graph_query(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
     """The per-run job for one run (default: the first complete run): writes
-    its graph files into a new work folder and returns its edges."""
+    its graph files and load script into a new work folder and returns its edges."""
+    run_ms = None
     if run_id is None:
         first = common.first_run(spark, tables_dir)
-        run_id = first[0] if first else None
+        run_id, run_ms = first if first else (None, None)
+    if run_id is None:
+        return dependency_graph_job(spark, common.run_lines(spark, tables_dir, None)).graph.edges.select(
+            "src", "src_key", "dst", "dst_key", "label", "conn_count")
     out = new_work_dir(spark, "run-graph")
-    result = dependency_graph_job(spark, common.run_lines(spark, tables_dir, run_id), out)
+    result = run_dependency_graph_job(spark, f"{tables_dir.rstrip('/')}/conn_lines.parquet", run_id, out, run_ms)
     return result.graph.edges.select("src", "src_key", "dst", "dst_key", "label", "conn_count")

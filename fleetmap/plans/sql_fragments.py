@@ -87,3 +87,33 @@ complete_runs AS (
          row_number() OVER (ORDER BY started_at, run_id) AS seq
   FROM collect_runs WHERE status = 'complete'
 )"""
+
+# The same chain over the lines of the first complete run only.
+FIRST_RUN_CTE = """
+first_run AS (
+  SELECT run_id, run_ms FROM collect_runs WHERE status = 'complete' ORDER BY started_at, run_id LIMIT 1
+)"""
+
+FIRST_RUN_VERTICES_CTE = FIRST_RUN_CTE + "," + VERTICES_CTE.replace(
+    "SELECT DISTINCT line_id, run_id, value FROM conn_lines",
+    "SELECT DISTINCT line_id, run_id, value FROM conn_lines WHERE run_id = (SELECT run_id FROM first_run)")
+
+FIRST_RUN_STORE_INPUTS_CTE = FIRST_RUN_VERTICES_CTE + """,
+new_nodes AS (
+  SELECT v.key AS id, v.ip, v.category, strftime(epoch_ms(f.run_ms), '%d-%m-%Y') AS lastupdatetime,
+         f.run_ms AS timestamp
+  FROM vertices v, first_run f
+),
+new_edges AS (SELECT src_key AS src, dst_key AS dst, label AS type FROM edges),
+upserted_nodes AS (
+  SELECT * FROM store_nodes WHERE id NOT IN (SELECT id FROM new_nodes)
+  UNION ALL SELECT * FROM new_nodes
+),
+upserted_edges AS (
+  SELECT * FROM store_edges s WHERE NOT EXISTS (SELECT 1 FROM new_edges n WHERE n.src = s.src AND n.dst = s.dst)
+  UNION ALL SELECT * FROM new_edges
+),
+kept_nodes AS (
+  SELECT u.* FROM upserted_nodes u, first_run f
+  WHERE u.timestamp IS NULL OR u.timestamp > f.run_ms - 30 * CAST(86400000 AS BIGINT)
+)"""

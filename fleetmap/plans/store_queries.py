@@ -13,6 +13,7 @@ from fleetmap.operators import store as S
 from fleetmap.operators.graph import pair_labels, vertex_ids
 from fleetmap.plans import common
 from fleetmap.plans.jobs import Replay, refresh_with_run, replay_store_history_job, run_store_inputs
+from fleetmap.plans.sql_fragments import FIRST_RUN_STORE_INPUTS_CTE, FIRST_RUN_VERTICES_CTE
 from fleetmap.session import ensure_checkpoint_dir, new_work_dir
 
 FIRST_RUN_CTE = """
@@ -60,6 +61,40 @@ SELECT DISTINCT * FROM (
   WHERE category IS NOT NULL AND ((suffix(id, '_s') AND category <> 'SOURCE') OR (suffix(id, '_d') AND category <> 'TARGET'))
 )"""
 
+RUN_DEPENDENCY_GRAPH_SQL = f"""
+WITH {FIRST_RUN_VERTICES_CTE}
+SELECT src, src_key, dst, dst_key, label, conn_count FROM edges"""
+
+STAMP_RUN_SQL = f"WITH {FIRST_RUN_STORE_INPUTS_CTE} SELECT * FROM new_nodes"
+
+UPSERT_NODES_SQL = f"WITH {FIRST_RUN_STORE_INPUTS_CTE} SELECT * FROM upserted_nodes"
+
+UPSERT_EDGES_SQL = f"WITH {FIRST_RUN_STORE_INPUTS_CTE} SELECT * FROM upserted_edges"
+
+ENSURE_ENDPOINTS_SQL = f"""
+WITH {FIRST_RUN_STORE_INPUTS_CTE},
+ends AS (SELECT src AS id FROM new_edges UNION SELECT dst FROM new_edges)
+SELECT * FROM store_nodes
+UNION ALL
+SELECT id, NULL, NULL, NULL, NULL FROM ends WHERE id NOT IN (SELECT id FROM store_nodes)"""
+
+UPSERT_NODES_POSITIONAL_SQL = f"""
+WITH {FIRST_RUN_VERTICES_CTE},
+new_nodes AS (
+  SELECT CAST(v.id AS VARCHAR) AS id, v.ip, v.category, strftime(epoch_ms(f.run_ms), '%d-%m-%Y') AS lastupdatetime,
+         f.run_ms AS timestamp
+  FROM vertices v, first_run f
+)
+SELECT * FROM store_nodes WHERE id NOT IN (SELECT id FROM new_nodes)
+UNION ALL SELECT * FROM new_nodes"""
+
+REFRESH_DEPENDENCY_STORE_SQL = f"WITH {FIRST_RUN_STORE_INPUTS_CTE} SELECT * FROM kept_nodes"
+
+REFRESH_DEPENDENCY_STORE_EDGES_SQL = f"""
+WITH {FIRST_RUN_STORE_INPUTS_CTE}
+SELECT * FROM upserted_edges
+WHERE src IN (SELECT id FROM kept_nodes) AND dst IN (SELECT id FROM kept_nodes)"""
+
 BUILD_GRAPH_DEFAULT_VERTICES_SQL = """
 SELECT id, id AS key, ip, category FROM store_nodes
 UNION ALL

@@ -1,4 +1,4 @@
-"""Each query with reference SQL gives the same rows as DuckDB on the same tables."""
+"""Each query with SQL stating its result gives the same rows as DuckDB on the same tables."""
 
 import pytest
 
@@ -68,12 +68,20 @@ CASES = [
     (S.dependencies_of_address_query, S.DEPENDENCIES_OF_ADDRESS_SQL),
     (S.dependents_of_address_query, S.DEPENDENTS_OF_ADDRESS_SQL),
     (S.store_integrity_check_query, S.STORE_INTEGRITY_CHECK_SQL),
+    (R.run_dependency_graph_query, S.RUN_DEPENDENCY_GRAPH_SQL),
+    (S.stamp_run_query, S.STAMP_RUN_SQL),
+    (S.upsert_nodes_query, S.UPSERT_NODES_SQL),
+    (S.upsert_nodes_positional_query, S.UPSERT_NODES_POSITIONAL_SQL),
+    (S.upsert_edges_query, S.UPSERT_EDGES_SQL),
+    (S.ensure_endpoints_query, S.ENSURE_ENDPOINTS_SQL),
+    (S.refresh_dependency_store_query, S.REFRESH_DEPENDENCY_STORE_SQL),
+    (S.refresh_dependency_store_edges_query, S.REFRESH_DEPENDENCY_STORE_EDGES_SQL),
 ]
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, small_tables, odd_tables, which, query, sql):
+def test_query_matches_stated_sql(spark, small_tables, odd_tables, which, query, sql):
     tables = small_tables if which == "small" else odd_tables
     got = as_bag(query(spark, tables).collect())
     want = as_bag(duck(tables).execute(sql).fetchall())
