@@ -60,24 +60,48 @@ def col(c: str | Column) -> Column:
 
 # ---------------------------------------------------------------- parsing
 
-def line_matches(value: str | Column = "value") -> Column:
-    """True when the line holds a match of the line pattern; null lines give false."""
-    return F.coalesce(col(value).rlike(LINE_PATTERN), F.lit(False))
-
+# The line pattern backtracks heavily (its runs may hold commas, so a search
+# tries many ways to place the five commas). Two shortcuts give the same
+# answers for far less work:
+#
+# * A plain line, one whitespace-free token with exactly five commas and six
+#   non-empty fields, has exactly one match: its comma-separated fields. Almost
+#   every collected line is plain, and a split on a single character runs no
+#   regex at all.
+# * Match test: a whitespace-free token holds a match exactly when taking, five
+#   times, one character and then the next comma leaves one more character
+#   before the token ends. Picking the earliest comma each time only leaves more
+#   room for the next, so this finds a match whenever any placement exists.
+_MATCH_TEST = r"\S[^\s,]*+," * 5 + r"\S"
 
 # The whole line around the leftmost match: a lazy prefix finds the first
 # position where the pattern matches, exactly as a regex search does.
 _WHOLE_LINE = r"(?s)^.*?" + LINE_PATTERN + r".*$"
 
 
+def _comma_fields(value: str | Column) -> Column:
+    return F.split(col(value), ",", -1)
+
+
+def _plain_line(value: str | Column) -> Column:
+    fields = _comma_fields(value)
+    return (F.size(fields) == 6) & ~F.array_contains(fields, "") & ~col(value).rlike(r"\s")
+
+
+def line_matches(value: str | Column = "value") -> Column:
+    """True when the line holds a match of the line pattern; null lines give false."""
+    return F.coalesce(_plain_line(value) | col(value).rlike(_MATCH_TEST), F.lit(False))
+
+
 def line_parts(value: str | Column = "value") -> Column:
     """The six fields of the leftmost match as an array.
 
-    One regex pass rewrites the line to its six groups joined by a space
-    (which no field can hold) and a split separates them: about three times
-    cheaper than one extraction per field. Only meaningful on matching lines.
+    Plain lines are split on their commas. Any other line is rewritten by one
+    regex pass to its six groups joined by a space (which no field can hold)
+    and split on that. Only meaningful on matching lines.
     """
-    return F.split(F.regexp_replace(col(value), _WHOLE_LINE, "$1 $2 $3 $4 $5 $6"), " ")
+    rewritten = F.split(F.regexp_replace(col(value), _WHOLE_LINE, "$1 $2 $3 $4 $5 $6"), " ")
+    return F.when(_plain_line(value), _comma_fields(value)).otherwise(rewritten)
 
 
 def line_fields(value: str | Column = "value") -> list[Column]:
