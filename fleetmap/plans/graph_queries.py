@@ -33,7 +33,7 @@ from fleetmap.plans import common
 from fleetmap.plans.jobs import dependency_graph_job, write_graph_files
 from fleetmap.session import new_work_dir
 from fleetmap.operators.graph import build_dependency_graph
-from fleetmap.plans.sql_fragments import LABELS_CTE, LINKS_CTE, VERTICES_CTE
+from fleetmap.plans.sql_fragments import LABELS_CTE, LINKS_CTE, NUMERIC_VERTICES_CTE, VERTICES_CTE
 
 SERVICE_LINKS_SQL = f"WITH {LINKS_CTE} SELECT * FROM links"
 
@@ -67,6 +67,9 @@ RESOLVE_EDGES_SQL = f"WITH {VERTICES_CTE} SELECT src, dst, label, conn_count FRO
 
 DEPENDENCY_GRAPH_SQL = f"WITH {VERTICES_CTE} SELECT src, src_key, dst, dst_key, label, conn_count FROM edges"
 
+NUMERIC_DEPENDENCY_GRAPH_SQL = (
+    f"WITH {NUMERIC_VERTICES_CTE} SELECT src, src_key, dst, dst_key, label, conn_count FROM edges")
+
 GRAPH_TRIPLETS_SQL = f"WITH {VERTICES_CTE} SELECT src, src_key, dst, dst_key, label FROM edges"
 
 EDGE_IDS_SQL = f"""
@@ -261,6 +264,16 @@ def dependency_graph_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.graph.edges.select("src", "src_key", "dst", "dst_key", "label", "conn_count")
 
 
+def numeric_dependency_graph_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job with ports compared as numbers: a client of port 80 from
+    port 61376 is the client, whatever the text order says. Writes the same
+    files as the text-order job into a new work folder and returns the edges,
+    so the two maps can be compared before switching rules."""
+    out = new_work_dir(spark, "dependency-graph-numeric")
+    result = dependency_graph_job(spark, common.lines(spark, tables_dir), out, port_order="numeric")
+    return result.graph.edges.select("src", "src_key", "dst", "dst_key", "label", "conn_count")
+
+
 # ----------------------------------------------------------------- exports
 
 def export_triplets_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -117,3 +117,12 @@ kept_nodes AS (
   SELECT u.* FROM upserted_nodes u, first_run f
   WHERE u.timestamp IS NULL OR u.timestamp > f.run_ms - 30 * CAST(86400000 AS BIGINT)
 )"""
+
+# The numeric port rule: both ports are integer text and the first is the
+# smaller number; anything else (including out-of-range text) never swaps.
+NUMERIC_SWAP = ("coalesce(regexp_full_match(port_1, '[+-]?[0-9]+') AND regexp_full_match(port_2, '[+-]?[0-9]+')"
+                " AND TRY_CAST(port_1 AS INTEGER) < TRY_CAST(port_2 AS INTEGER), false)")
+
+# The whole graph under the numeric port rule: the same blocks with the swap
+# condition replaced.
+NUMERIC_VERTICES_CTE = VERTICES_CTE.replace("port_1 < port_2", NUMERIC_SWAP)
