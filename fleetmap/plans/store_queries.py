@@ -226,6 +226,42 @@ def replay_store_history_edges_query(spark: SparkSession, tables_dir: str) -> Da
     return replay(spark, tables_dir).final.edges
 
 
+def snapshot_at_run(rep: Replay, run_id: int) -> S.Store:
+    """The stored graph as it was right after the complete run ``run_id``,
+    read from its committed snapshot (nothing is recomputed)."""
+    seq = next((seq for seq, rid, _ in rep.runs if rid == int(run_id)), None)
+    if seq is None:
+        raise ValueError(f"run {run_id} is not a complete run of this replay")
+    return rep.snapshots.read(seq)
+
+
+def _snapshots_by_run(rep: Replay, snapshot: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    spark = snapshot.sparkSession
+    # One row per applied run: run metadata, small whatever the store size.
+    runs = spark.createDataFrame(rep.runs, "seq int, run_id bigint, run_ms bigint").select("seq", "run_id")
+    return snapshot.join(F.broadcast(runs), "seq").select("run_id", *columns)
+
+
+def stored_nodes_by_run(rep: Replay) -> DataFrame:
+    """Every committed snapshot's nodes, keyed by the run after which they were stored."""
+    return _snapshots_by_run(rep, rep.snapshots.history().nodes, S.NODE_COLUMNS)
+
+
+def stored_edges_by_run(rep: Replay) -> DataFrame:
+    """Every committed snapshot's edges, keyed by the run after which they were stored."""
+    return _snapshots_by_run(rep, rep.snapshots.history().edges, S.EDGE_COLUMNS)
+
+
+def stored_nodes_by_run_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit of past maps: the stored nodes as of each complete run."""
+    return stored_nodes_by_run(replay(spark, tables_dir))
+
+
+def stored_edges_by_run_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit of past maps: the stored edges as of each complete run."""
+    return stored_edges_by_run(replay(spark, tables_dir))
+
+
 def _zero_if_null(name: str):
     return F.coalesce(F.col(name), F.lit(0))
 

@@ -101,8 +101,9 @@ def test_snapshots_commit_and_resume(spark):
     assert sorted(r["seq"] for r in hist.nodes.select("seq").distinct().collect()) == [1, 2]
 
 
-def brute_force_replay(spark, tables_dir):
-    """Apply every complete run with plain Python sets, for comparison."""
+def brute_force_replay(spark, tables_dir, history=None):
+    """Apply every complete run with plain Python sets, for comparison; with
+    ``history`` (a dict), the state after each run is kept under its run_id."""
     from fleetmap.plans import common
     from fleetmap.plans.jobs import complete_runs_in_order
     from fleetmap.operators.history import client_server_labels
@@ -123,6 +124,8 @@ def brute_force_replay(spark, tables_dir):
         cutoff = run_ms - 30 * 86400000
         nodes = {k: v for k, v in nodes.items() if v[4] is None or v[4] > cutoff}
         stored = {k: v for k, v in stored.items() if k[0] in nodes and k[1] in nodes}
+        if history is not None:
+            history[run_id] = (dict(nodes), dict(stored))
     return nodes, stored
 
 
@@ -139,3 +142,23 @@ def test_replay_matches_brute_force(spark, small_tables, odd_tables, which):
     assert (last["nodes"], last["edges"]) == (len(nodes), len(stored))
     stale = SQ.stale_stored_edges_query(spark, tables).collect()
     assert {(r["src"], r["dst"]) for r in stale} <= set(stored)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_snapshots_by_run_match_brute_force(spark, small_tables, odd_tables, which):
+    tables = small_tables if which == "small" else odd_tables
+    history = {}
+    brute_force_replay(spark, tables, history)
+    got_nodes, got_edges = {}, {}
+    for r in SQ.stored_nodes_by_run_query(spark, tables).collect():
+        got_nodes.setdefault(r["run_id"], {})[r["id"]] = tuple(r)[1:]
+    for r in SQ.stored_edges_by_run_query(spark, tables).collect():
+        got_edges.setdefault(r["run_id"], {})[(r["src"], r["dst"])] = r["type"]
+    assert history
+    for run_id, (nodes, stored) in history.items():
+        assert got_nodes.get(run_id, {}) == nodes
+        assert got_edges.get(run_id, {}) == stored
+    assert set(got_nodes) <= set(history)
+    some_run = sorted(history)[len(history) // 2]
+    at = SQ.snapshot_at_run(SQ.replay(spark, tables), some_run)
+    assert {r["id"] for r in at.nodes.collect()} == set(history[some_run][0])
