@@ -29,8 +29,15 @@ from fleetmap.sources.tables import CONN_LINES_SCHEMA
 ON_TIME_HOURS = 24
 
 
-def line_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """conn_lines files (Parquet) read as a stream with an explicit schema."""
+FILES_PER_TRIGGER = 1000
+
+
+def line_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """conn_lines files (Parquet) read as a stream with an explicit schema.
+
+    ``files_per_trigger`` bounds one micro-batch: large enough that a backlog
+    of many small files is not worked off one file at a time, small enough
+    that a failed batch is cheap to redo."""
     return (spark.readStream.schema(CONN_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(path))
 
@@ -157,7 +164,12 @@ def stream_store_refresh(spark: SparkSession, lines_path: str, collect_runs: Dat
     def apply_closed(limit_seq: int) -> None:
         if snapshots.latest_seq() >= limit_seq:
             return
-        staged = _read_batches(spark, f"{root}/links", links_schema)
+        done = snapshots.latest_seq()
+        todo = [(seq, run_id, run_ms) for seq, run_id, run_ms, _ in order if done < seq <= limit_seq]
+        # Only the links of runs still to apply are read again (run ids are
+        # run metadata, one per run).
+        staged = _read_batches(spark, f"{root}/links", links_schema).where(
+            F.col("run_id").isin([run_id for _, run_id, _ in todo]))
         labels = edge_labels(staged.select("run_id", "ip_s", "ip_d", "port", "process").distinct(), by=("run_id",))
         replay_runs(spark, labels, [(seq, run_id, run_ms) for seq, run_id, run_ms, _ in order if seq <= limit_seq],
                     initial, snapshots, retention_days)
