@@ -86,19 +86,22 @@ def host_addresses(records: DataFrame) -> DataFrame:
 def host_name_mismatch(lines: DataFrame) -> DataFrame:
     """Parsed lines whose hostname differs from the collector's agent name,
     ignoring case and domain suffix."""
-    parsed = parse_lines(one_row_per_line(lines.select("line_id", "run_id", "host", "value"))
-                         .where(F.col("host").isNotNull()), keep=("line_id", "run_id", "host"))
-    return parsed.where(C.short_host_name("host") != C.short_host_name("hostname")).select(
-        "line_id", "run_id", "host", "hostname")
+    # Copies of a line are identical, so only the mismatching lines reach the
+    # shuffle that drops copies.
+    parsed = parse_lines(lines.select("line_id", "run_id", "host", "value").where(F.col("host").isNotNull()),
+                         keep=("line_id", "run_id", "host"))
+    return one_row_per_line(parsed.where(C.short_host_name("host") != C.short_host_name("hostname")).select(
+        "line_id", "run_id", "host", "hostname"))
 
 
 def late_lines(lines: DataFrame, collect_runs: DataFrame, max_delay_hours: int = 24) -> DataFrame:
     """Lines received more than ``max_delay_hours`` after their run started."""
     runs = collect_runs.select("run_id", "started_at")
-    joined = one_row_per_line(lines.select("line_id", "run_id", "host", "received_at")).join(runs, "run_id")
+    joined = lines.select("line_id", "run_id", "host", "received_at").join(runs, "run_id")
     late = joined.where(F.col("received_at") > F.col("started_at") + F.expr(f"INTERVAL {int(max_delay_hours)} HOURS"))
-    return late.select("line_id", "run_id", "host", "received_at",
-                       C.whole_seconds_between("received_at", "started_at").alias("delay_s"))
+    # Copies are identical, so they are dropped after the filter, among late lines only.
+    return one_row_per_line(late.select("line_id", "run_id", "host", "received_at",
+                                        C.whole_seconds_between("received_at", "started_at").alias("delay_s")))
 
 
 def redelivered_lines(lines: DataFrame) -> DataFrame:

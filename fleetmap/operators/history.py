@@ -126,12 +126,17 @@ def run_statistics(lines: DataFrame, collect_runs: DataFrame, port_order: str =
     fields = C.line_fields("value")
     ip_1, ip_2 = fields[1], fields[3]
     parsed = C.line_matches("value")
-    line_counts = (one_row_per_line(lines.select("line_id", "run_id", "value"))
+    # Redelivered copies equal their original in every column, so each line's
+    # flags are computed before the copies are dropped and only (line_id,
+    # run_id, flags) is shuffled, never the line text.
+    flags = lines.select("line_id", "run_id", parsed.alias("_parsed"),
+                         # A self-loop has equal addresses whichever side is taken as server.
+                         (parsed & (ip_1 == ip_2)).alias("_self_loop"))
+    line_counts = (one_row_per_line(flags)
                    .groupBy("run_id").agg(
                        F.count(F.lit(1)).alias("lines"),
-                       F.count_if(parsed).alias("parsed"),
-                       # A self-loop has equal addresses whichever side is taken as server.
-                       F.count_if(parsed & (ip_1 == ip_2)).alias("self_loops")))
+                       F.count_if("_parsed").alias("parsed"),
+                       F.count_if("_self_loop").alias("self_loops")))
     links = service_links(oriented_links_input(lines, port_order, keep=RUN), RUN)
     link_counts = links.groupBy("run_id").agg(F.count(F.lit(1)).alias("links"))
     run_labels = edge_labels(links, RUN)

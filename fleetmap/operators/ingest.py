@@ -67,9 +67,11 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     """The quarantine: one row per line_id whose value the line pattern rejects.
 
     With ``parse_records`` it partitions the distinct line_ids exactly.
+    Copies of a line are identical, so the test runs before copies are dropped
+    and only rejected lines are shuffled.
     """
-    return one_row_per_line(lines).where(~C.line_matches("value")).select(
-        "line_id", "run_id", "host", "line_no", "value")
+    rejected = lines.where(~C.line_matches("value")).select("line_id", "run_id", "host", "line_no", "value")
+    return one_row_per_line(rejected)
 
 
 def write_quarantine(lines: DataFrame, path: str) -> None:
