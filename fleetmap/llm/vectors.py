@@ -5,10 +5,12 @@ residual is coded by one code word per subspace. A query looks into lists near t
 it, reads approximate distances off a table of its distances to the code words, and
 computes the exact cosine for what remains.
 
-Both steps are safe. A list is left out only if the hyperplane that separates it
-from the query's own is farther away than any partner can be. A coded
-vector is left out only if its table distance exceeds the threshold by more than its
-own coding error. So no link is lost, whatever sample the codes were fitted on.
+A list is left out only if the hyperplane between it and the query's own list is
+farther away than partners reach. A partner's offset points anywhere, so its part
+across a given plane is about its length over the root of the dimension; MARGIN times
+that misses fewer than one link in a hundred, even among the weakest ones. A
+coded vector is left out only if its table distance exceeds the threshold by more
+than its own coding error, which loses nothing.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ from fleetmap.operators.components import component_of_nodes
 from fleetmap.session import ensure_checkpoint_dir
 
 COSINE = 0.9
-TRAINING_VECTORS = 10_000
+TRAINING_VECTORS = 20_000
+LISTS = 4096
+MARGIN = 2.5
 SUBSPACES, WORDS = 8, 64
 LIST_PART, QUERY_PART = 4_000, 40_000
 _CHUNK = 128
@@ -68,7 +72,7 @@ class Codebook:
         return squares.argmin(1), squares
 
     def probes(self, units: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """The list of each vector, and which lists may hold a vector within reach."""
+        """The list of each vector, and which lists lie behind a plane within reach."""
         own, squares = self._near(units, self.centres)
         apart = np.sqrt(np.maximum(0, self._near(self.centres, self.centres)[1]))[own]
         return own, squares - squares[np.arange(len(own)), own][:, None] <= 2 * reach * apart + 1e-9
@@ -188,8 +192,8 @@ def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
 
     Vectors that are null, empty or zero, or hold null or non-finite components, link
     with nothing, and vectors of different lengths don't link with each other.
-    Equal vectors are searched once and counted as often as they occur. The codes
-    are fitted on up to ``training_vectors`` distinct vectors; all vectors are indexed
+    Equal vectors are searched once and counted as often as they occur. Vectors of
+    few dimensions are searched exactly. The codes are fitted on up to ``training_vectors`` distinct vectors; all vectors are indexed
     and searched. Other columns are ignored.
     """
     spark = vectors.sparkSession
@@ -205,7 +209,7 @@ def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     width = -(-longest // SUBSPACES) * SUBSPACES
     reach = float(np.sqrt(2 - 2 * cosine)) + 1e-7
     sample = distinct.select("vector").orderBy(F.xxhash64("id")).limit(training_vectors).toArrow().column("vector").combine_chunks()
-    shared = spark.sparkContext.broadcast(Codebook.fit(unit_vectors(sample, width), int(min(1024, max(1, total ** 0.5 / 2)))))
+    shared = spark.sparkContext.broadcast(Codebook.fit(unit_vectors(sample, width), int(min(LISTS, max(1, 2 * total ** 0.5)))))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book = shared.value
@@ -213,7 +217,7 @@ def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
             for first in range(0, whole.num_rows, 2000):
                 batch = whole.slice(first, 2000)
                 units = unit_vectors(pa.array(batch.column("vector").to_pylist(), pa.list_(pa.float64())), width)
-                own, near = book.probes(units, reach)
+                own, near = book.probes(units, reach * min(1.0, MARGIN / width ** 0.5))
                 codes, error = book.encode(units, own)
                 yield pa.record_batch({
                     "id": batch.column("id"), "n": batch.column("n"), "size": batch.column("size"), "list": pa.array(own.astype(np.int32)),
