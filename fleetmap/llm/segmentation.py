@@ -31,8 +31,9 @@ from pyspark.sql import functions as F
 from fleetmap.llm.token_counts import load_model, ship_model
 
 N_BEST = 4
-BLOCK_TEXTS = 2000
-KEPT_WORDS = 600_000
+BLOCK_TEXTS = 1000
+LATTICE_WORDS = 10_000
+KEPT_WORDS = 300_000
 SPACE = "▁"
 _LOW = -math.inf
 
@@ -255,7 +256,8 @@ class Segmenter:
             return np.empty(0, np.int32), np.zeros(len(ends), np.int64), np.zeros(len(texts)), [[] for _ in texts]
         if new := list(islice(self.numbers, len(names), None)):
             names += new
-            self.found = tuple(map(np.concatenate, zip(self.found, self.lattice.best_of_all(new), strict=True)))
+            parts = [self.lattice.best_of_all(new[i:i + LATTICE_WORDS]) for i in range(0, len(new), LATTICE_WORDS)]
+            self.found = tuple(map(np.concatenate, zip(self.found, *parts, strict=True)))
         ids, sizes, scores, behind = self.found
         which = np.asarray(which)
         own = sizes[which]
