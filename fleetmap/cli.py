@@ -15,15 +15,11 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import functions as F
-
-from fleetmap.operators.graph import pair_labels
-from fleetmap.operators.store import SnapshotStore
 from fleetmap.plans import common
 from fleetmap.plans.jobs import (
     dependency_graph_job,
     read_lines,
-    refresh_with_run,
+    refresh_job,
     replay_store_history_job,
     run_dependency_graph_job,
 )
@@ -67,12 +63,8 @@ def main(argv: list[str] | None = None) -> None:
         replay_store_history_job(spark, common.lines(spark, args.tables), common.runs(spark, args.tables),
                                  common.store(spark, args.tables), args.work)
     elif args.command == "refresh":
-        run = common.runs(spark, args.tables).where(F.col("run_id") == args.run_id).first()
-        snapshots = SnapshotStore(spark, f"{args.work.rstrip('/')}/store")
-        done = snapshots.latest_seq()
-        current = snapshots.read(done) if done else common.store(spark, args.tables)
-        labels = pair_labels(common.run_lines(spark, args.tables, args.run_id))
-        snapshots.write(done + 1, args.run_id, run["run_ms"], refresh_with_run(current, labels, run["run_ms"]))
+        refresh_job(spark, common.lines(spark, args.tables), common.runs(spark, args.tables),
+                    common.store(spark, args.tables), args.work, args.run_id)
 
 
 if __name__ == "__main__":

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetmap.functions import columns as C
 from fleetmap.operators.ingest import drop_self_loops
 from fleetmap.operators.links import edge_labels, service_links
-from fleetmap.operators.joins import join_small_or_shuffle
+from fleetmap.sources.tables import append_new_rows
 
 ESTABLISHED = "ESTABLISHED"
 
@@ -34,7 +34,11 @@ def trimmed_fields() -> list[F.Column]:
 
 def valid_agent_records(records: DataFrame) -> DataFrame:
     """Valid records, one per record_id, with the six fields trimmed of spaces."""
-    valid = one_row_per_record(records).where(~_missing_field() & (F.col("state") == F.lit(ESTABLISHED)))
+    return _valid_rows(one_row_per_record(records))
+
+
+def _valid_rows(records: DataFrame) -> DataFrame:
+    valid = records.where(~_missing_field() & (F.col("state") == F.lit(ESTABLISHED)))
     return valid.select("record_id", "run_id", "observed_at", *trimmed_fields(), "state", "local_role")
 
 
@@ -51,26 +55,27 @@ def quarantine_agent_records(records: DataFrame) -> DataFrame:
 def ingest_agent_records(records: DataFrame, port_order: str = "lexical") -> DataFrame:
     """Valid records as oriented connections: record_id, run_id, hostname,
     ip_s, ip_d, port, process (side 1 is the reporting host)."""
-    valid = valid_agent_records(records)
+    return _oriented(valid_agent_records(records), port_order)
+
+
+def _oriented(valid: DataFrame, port_order: str) -> DataFrame:
     swap = C.swap_condition("port_1", "port_2", port_order)
     return valid.select("record_id", "run_id", "hostname", *C.oriented_columns(swap), "process")
 
 
 def write_agent_run(records: DataFrame, connections_path: str, quarantine_path: str,
-                    port_order: str = "lexical") -> None:
+                    port_order: str = "lexical") -> tuple[DataFrame, DataFrame]:
     """Append one delivery of agent records to the connections table and the
-    quarantine, partitioned by run_id. Only the run_ids present in this
-    delivery are replaced (dynamic partition overwrite), so a rerun of the same
-    run adds no duplicates and leaves other runs untouched."""
-    ingest_agent_records(records, port_order).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(connections_path)
-    quarantine_agent_records(records).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(quarantine_path)
+    quarantine, both in folders by run_id, and return the two tables. A run may
+    come in several deliveries, and a repeated one adds nothing."""
+    return (append_new_rows(ingest_agent_records(records, port_order), connections_path, "record_id"),
+            append_new_rows(quarantine_agent_records(records), quarantine_path, "record_id"))
 
 
 def fleet_graph_from_agents(records: DataFrame, port_order: str = "lexical") -> DataFrame:
     """Per-pair labels built from agent records instead of raw lines."""
-    conns = drop_self_loops(ingest_agent_records(records, port_order))
+    # Copies of a record give the same link, so they needn't be dropped first.
+    conns = drop_self_loops(_oriented(_valid_rows(records), port_order))
     return edge_labels(service_links(conns))
 
 
@@ -132,10 +137,8 @@ def apply_learned_sides(records: DataFrame, endpoints: DataFrame, ports: DataFra
                           F.col("server_share").alias("e2"))
     p1 = ports.select(F.col("port").alias("port_1"), F.col("server_share").alias("q1"))
     p2 = ports.select(F.col("port").alias("port_2"), F.col("server_share").alias("q2"))
-    scored = join_small_or_shuffle(records, e1, ["ip_1", "port_1"])
-    scored = join_small_or_shuffle(scored, e2, ["ip_2", "port_2"])
-    scored = join_small_or_shuffle(scored, p1, ["port_1"])
-    scored = join_small_or_shuffle(scored, p2, ["port_2"])
+    scored = (records.join(e1, ["ip_1", "port_1"], "left").join(e2, ["ip_2", "port_2"], "left")
+              .join(p1, "port_1", "left").join(p2, "port_2", "left"))
     e1s, e2s = F.coalesce("e1", F.lit(0.5)), F.coalesce("e2", F.lit(0.5))
     q1s, q2s = F.coalesce("q1", F.lit(0.5)), F.coalesce("q2", F.lit(0.5))
     by_endpoint = e1s != e2s
@@ -144,3 +147,17 @@ def apply_learned_sides(records: DataFrame, endpoints: DataFrame, ports: DataFra
             .otherwise(C.swap_condition("port_1", "port_2", "numeric")))
     rule = F.when(by_endpoint, F.lit("endpoint")).when(by_port, F.lit("port")).otherwise(F.lit("numeric"))
     return scored.select(*keep, "hostname", *C.oriented_columns(swap), "process", rule.alias("rule"))
+
+
+def line_agreement(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Per run and host, how many distinct sockets both the raw lines and the
+    agent records hold (in_both), and how many only one of them does. ``lines`` are
+    parsed records; hosts compare in lower case up to the first dot."""
+    socket = ["ip_1", "port_1", "ip_2", "port_2"]
+    host = F.substring_index(F.lower("hostname"), ".", 1).alias("host")
+    seen = (lines.select("run_id", host, *socket, F.lit(1).alias("source"))
+            .unionByName(_valid_rows(records).select("run_id", host, *socket, F.lit(2).alias("source")))
+            .groupBy("run_id", "host", *socket).agg(F.bit_or("source").alias("sources")))
+    return seen.groupBy("run_id", "host").agg(F.count_if(F.col("sources") == 3).alias("in_both"),
+                                              F.count_if(F.col("sources") == 1).alias("lines_only"),
+                                              F.count_if(F.col("sources") == 2).alias("agent_only"))

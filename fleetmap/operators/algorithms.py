@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmap.operators.joins import BROADCAST_MAX_ROWS, join_small_or_shuffle
+from fleetmap.operators.components import component_of_nodes
 from fleetmap.session import ensure_checkpoint_dir
 
 CHECKPOINT_EVERY = 5
@@ -72,31 +72,10 @@ def forward_levels(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """address, component (the smallest address of its weakly connected
-    component, as text) and size.
-
-    Min-label propagation: every address starts with its own label and takes
-    the smallest label among itself and its neighbours until nothing changes.
-    Only addresses whose label changed propagate in the next round.
-    """
-    g = _prepare(edges)
-    und = g.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        g.select(F.col("b").alias("u"), F.col("a").alias("v"))).checkpoint(eager=True)
-    labels = und.select(F.col("u").alias("address")).distinct() \
-        .select("address", F.col("address").alias("label")).checkpoint(eager=True)
-    changed = labels
-    while True:
-        offers = (und.join(changed.select(F.col("address").alias("u"), F.col("label").alias("offer")), "u")
-                  .groupBy(F.col("v").alias("address")).agg(F.min("offer").alias("offer")))
-        better = (offers.join(labels, "address").where(F.col("offer") < F.col("label"))
-                  .select("address", F.col("offer").alias("label"))).checkpoint(eager=True)
-        if better.limit(1).count() == 0:
-            break
-        labels = (labels.join(better.select("address"), "address", "left_anti").unionByName(better)
-                  ).checkpoint(eager=True)
-        changed = better
+    component, as text) and size."""
+    labels = component_of_nodes(edges).select(F.col("node").alias("address"), F.col("component").alias("label")).checkpoint()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    joined = join_small_or_shuffle(labels, sizes, ["label"], how="inner")
-    return joined.select("address", F.col("label").alias("component"), F.col("size").cast("bigint"))
+    return labels.join(sizes, "label").select("address", F.col("label").alias("component"), F.col("size").cast("bigint"))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 500,
@@ -126,14 +105,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
     weighted = g.join(outdeg, "a").select("a", "b", (F.lit(damping) / F.col("outdeg")).alias("w")) \
         .checkpoint(eager=True)
     teleport = (1.0 - damping) / n
-    # The score table has one row per address, the same in every step, so its
-    # size is checked once: within the bound it is broadcast to the edges and
-    # an address with a huge fan-out never concentrates in one task.
-    small = n <= BROADCAST_MAX_ROWS
     x = nodes.select("address", F.lit(teleport).alias("x")).checkpoint(eager=True)
     for i in range(1, max_iter + 1):
         scores = x.select(F.col("address").alias("a"), F.col("x").alias("xa"))
-        contrib = weighted.join(F.broadcast(scores) if small else scores, "a").select(
+        contrib = weighted.join(scores, "a").select(
             F.col("b").alias("address"), F.lit(None).cast("double").alias("old"), (F.col("xa") * F.col("w")).alias("c"))
         own = x.select("address", F.col("x").alias("old"), F.lit(0.0).alias("c"))
         step = own.unionByName(contrib).groupBy("address").agg(
@@ -147,22 +122,40 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_ite
     return x.select("address", (F.col("x") / F.lit(total)).alias("score"))
 
 
+def _circular_core(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The given addresses without those from which no circle is reached: the ones
+    that depend on none of the rest drop out, round by round."""
+    core = nodes
+    left = core.count()
+    while left:
+        core = core.join(edges.join(core.select(F.col("address").alias("b")), "b", "left_semi")
+                         .select(F.col("a").alias("address")).distinct(), "address", "left_semi").checkpoint()
+        before, left = left, core.count()
+        if left == before:
+            break
+    return core
+
+
 def dependency_tiers(edges: DataFrame) -> DataFrame:
     """address, tier and role. Front ends (nobody depends on them) are tier 0;
     every other address gets the fewest hops from a front end along its
-    dependencies. role is 'front_end', 'back_end' (depends on nothing),
-    'middle', or 'cycle' for addresses no front end reaches."""
+    dependencies. Addresses that no front end reaches hang on circles of addresses
+    that depend on each other; those circles stand at tier 0 as well, and what lies
+    behind them counts its hops from there. role is 'front_end', 'back_end' (depends
+    on nothing), 'middle', or 'cycle' for addresses no front end reaches."""
     g = _prepare(edges)
     nodes = (g.select(F.col("a").alias("address")).unionByName(g.select(F.col("b").alias("address")))
              .distinct())
     has_in = g.select(F.col("b").alias("address")).distinct()
     has_out = g.select(F.col("a").alias("address")).distinct()
-    fronts = nodes.join(has_in, "address", "left_anti")
-    levels = forward_levels(g, fronts)
-    flags = (nodes.join(has_in.withColumn("i", F.lit(True)), "address", "left")
-             .join(has_out.withColumn("o", F.lit(True)), "address", "left")
-             .join(levels, "address", "left"))
+    levels = forward_levels(g, nodes.join(has_in, "address", "left_anti")).withColumn("from_front", F.lit(True))
+    rest = nodes.join(levels, "address", "left_anti").checkpoint()
+    inner = g.join(rest.select(F.col("address").alias("a")), "a", "left_semi")
+    behind = forward_levels(inner, _circular_core(inner, rest)).withColumn("from_front", F.lit(False))
+    flags = (levels.unionByName(behind.join(rest, "address", "left_semi"))
+             .join(has_in.withColumn("i", F.lit(True)), "address", "left")
+             .join(has_out.withColumn("o", F.lit(True)), "address", "left"))
     role = (F.when(F.col("i").isNull(), F.lit("front_end"))
-            .when(F.col("hops").isNull(), F.lit("cycle"))
+            .when(~F.col("from_front"), F.lit("cycle"))
             .when(F.col("o").isNull(), F.lit("back_end")).otherwise(F.lit("middle")))
     return flags.select("address", F.col("hops").alias("tier"), role.alias("role"))

@@ -131,11 +131,12 @@ def orientation_disagreements(records: DataFrame) -> DataFrame:
     return both.where(differs)
 
 
-def approx_distinct_clients_per_server(connections: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct clients per server with HyperLogLog++ sketches that
-    merge map-side, so no per-server client set is ever shuffled or held."""
+def approx_distinct_clients_per_server(connections: DataFrame, log_size: int = 14) -> DataFrame:
+    """Estimated distinct clients per server with HyperLogLog sketches that merge
+    map-side, so no per-server client set is ever shuffled or held. A sketch stays
+    small while a server has few clients; 2 ** ``log_size`` cells err by about 1%."""
     return connections.groupBy(F.col("ip_d").alias("server")).agg(
-        F.greatest(F.approx_count_distinct("ip_s", rsd), F.lit(1)).cast("bigint").alias("clients_est"))
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("ip_s", F.lit(log_size))), F.lit(1)).cast("bigint").alias("clients_est"))
 
 
 def heavy_processes(records: DataFrame, k: int = 10) -> DataFrame:

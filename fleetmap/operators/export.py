@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmap.functions import columns as C
-from fleetmap.operators.display import node_layout
 from fleetmap.operators.graph import Graph
 from fleetmap.session import shuffle_partitions
 
@@ -74,12 +73,6 @@ def triplet_lines(graph: Graph) -> DataFrame:
         "((%d,%s),(%d,%s),%s)", "src", "src_key", "dst", "dst_key", "label").alias("line"))
 
 
-def triplet_document(graph: Graph) -> DataFrame:
-    """Triplet lines in (src, dst) order as (section, pos, line); pos packs (src, dst)."""
-    return triplet_lines(graph).select(F.lit(0).alias("section"), F.col("src").alias("pos"),
-                                       F.col("dst").alias("pos2"), "line")
-
-
 def write_triplets(graph: Graph, path: str, single_file: bool = False) -> None:
     """Write the triplet text ordered by (src, dst)."""
     lines = triplet_lines(graph)
@@ -119,8 +112,8 @@ def sigma_document(graph: Graph, numbered_edges: DataFrame, seed: int = 0,
     of the elements is needed; ids are dense, so the first is id 0 / edge 1.
     """
     spark = graph.vertices.sparkSession
-    layout = node_layout(graph.vertices, seed).select("id", "x", "y")
-    nodes = graph.vertices.join(layout, "id").select(
+    nodes = graph.vertices.withColumn("x", C.layout_coordinate("key", seed, "x")) \
+        .withColumn("y", C.layout_coordinate("key", seed, "y")).select(
         F.lit(1).alias("section"), F.col("id").alias("pos"),
         F.concat(F.when(F.col("id") > 0, F.lit(",")).otherwise(F.lit("")), F.to_json(F.struct(
             F.col("id").cast("string").alias("id"), F.col("ip").alias("label"), "x", "y",
@@ -244,6 +237,14 @@ def audit_edge_lines(pairs: DataFrame) -> DataFrame:
     """line: the header, then the two vertex keys of every pair (order open)."""
     spark = pairs.sparkSession
     header = spark.createDataFrame([(C.AUDIT_HEADER,)], "line string")
-    rows = pairs.select(F.concat(F.lit("ip_s: "), C.client_key("ip_s"), F.lit(" - ip_d: "),
-                                 C.server_key("ip_d")).alias("line"))
-    return header.unionByName(rows)
+    return header.unionByName(pairs.select(_edge_audit_line()))
+
+
+def _edge_audit_line() -> F.Column:
+    return F.concat(F.lit("ip_s: "), C.client_key("ip_s"), F.lit(" - ip_d: "), C.server_key("ip_d")).alias("line")
+
+
+def edge_audit_document(numbered_pairs: DataFrame) -> DataFrame:
+    """The edge audit as (section, pos, line) in the order of the pairs."""
+    return _frame(numbered_pairs.sparkSession, 0, [C.AUDIT_HEADER]).unionByName(
+        numbered_pairs.select(F.lit(1).alias("section"), "pos", _edge_audit_line()))

@@ -99,11 +99,6 @@ def graph_counts(graph: Graph) -> DataFrame:
                          ((F.col("n_vertices") == 0) | (F.col("n_edges") == 0)).alias("is_empty"))
 
 
-def dedupe_graph(graph: Graph) -> Graph:
-    """Drop duplicate vertex and edge rows before storing."""
-    return Graph(graph.vertices.distinct(), graph.edges.distinct())
-
-
 def sorted_vertices(vertices: DataFrame) -> DataFrame:
     """Distinct vertices in ascending id order, the order they are stored in."""
     return vertices.distinct().orderBy("id")
@@ -123,10 +118,7 @@ def build_graph(vertices: DataFrame, edges: DataFrame, default: str = "none") ->
 
 def triplets(graph: Graph) -> DataFrame:
     """Each edge with the keys of both ends: src, src_key, dst, dst_key, label."""
-    v_src = graph.vertices.select(F.col("id").alias("src"), F.col("key").alias("src_key"))
-    v_dst = graph.vertices.select(F.col("id").alias("dst"), F.col("key").alias("dst_key"))
-    return (graph.edges.select("src", "dst", "label").join(v_src, "src").join(v_dst, "dst")
-            .select("src", "src_key", "dst", "dst_key", "label"))
+    return graph.edges.select("src", "src_key", "dst", "dst_key", "label")
 
 
 def address_edges(links: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmap.functions import columns as C
+from fleetmap.sources.tables import append_new_rows
 
 LINE_COLUMNS = ("line_id", "run_id", "host", "line_no", "received_at", "value")
 RECORD_COLUMNS = ("line_id", "run_id") + C.RECORD_FIELDS
@@ -33,34 +34,21 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = (), value: str = "valu
     """
     # The parsed array comes out of a generator, so later filters and
     # projections read its elements instead of re-running the regex.
-    parts = drop_malformed(spread_for_parsing(lines.select(*keep, value)), value).select(
+    parts = drop_malformed(lines.select(*keep, value), value).select(
         *[F.col(c) for c in keep], F.explode(F.array(C.line_parts(value))).alias("_parts"))
     return parts.select(*[F.col(c) for c in keep],
                         *[F.col("_parts").getItem(i).alias(name) for i, name in enumerate(C.RECORD_FIELDS)])
 
 
-def spread_for_parsing(lines: DataFrame) -> DataFrame:
-    """Spread the lines over all task slots before the regex work when the
-    scan yields fewer partitions than the session can run at once (a few large
-    files whose row groups cannot be split). With many input files, as on a
-    cluster, the scan already has enough partitions and nothing moves."""
-    if lines.isStreaming:
-        return lines
-    slots = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < slots:
-        return lines.repartition(slots)
-    return lines
-
-
 def one_row_per_line(lines: DataFrame) -> DataFrame:
     """Redelivered copies repeat a line_id and equal the original in every column."""
     return lines.dropDuplicates(["line_id"])
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
-    """One row per parsed line_id: line_id, run_id and the six fields."""
-    return parse_lines(one_row_per_line(lines.select("line_id", "run_id", "value")),
-                       keep=("line_id", "run_id"))
+    """One row per parsed line_id: line_id, run_id and the six fields. Copies are
+    dropped after parsing, so a query that needs few fields never shuffles the text."""
+    return one_row_per_line(parse_lines(lines, keep=("line_id", "run_id")))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -74,12 +62,10 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return one_row_per_line(rejected)
 
 
-def write_quarantine(lines: DataFrame, path: str) -> None:
-    """Write the rejected lines to the quarantine table, partitioned by run_id.
-    Only the runs present in ``lines`` are replaced, so reprocessing a run
-    leaves no duplicates and other runs untouched."""
-    malformed_lines(lines).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("run_id").parquet(path)
+def write_quarantine(lines: DataFrame, path: str) -> DataFrame:
+    """Append the rejected lines that the quarantine table doesn't hold yet and
+    return the table; a run may be delivered in parts or again."""
+    return append_new_rows(malformed_lines(lines), path, "line_id")
 
 
 def orient_connections(records: DataFrame, port_order: str = "lexical",
@@ -117,7 +103,7 @@ def drop_empty_endpoints(df: DataFrame, first: str = "ip_s", second: str = "ip_d
     return df.where((F.char_length(first) > 0) & (F.char_length(second) > 0))
 
 
-def connections_view(connections: DataFrame, name: str = "netstat") -> DataFrame:
+def connections_view(connections: DataFrame, name: str = "connections") -> DataFrame:
     """Expose the oriented connections to SQL under ``name``."""
     connections.createOrReplaceTempView(name)
     return connections

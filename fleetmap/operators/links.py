@@ -28,13 +28,6 @@ def endpoint_pairs(links: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return links.select(*by, "ip_s", "ip_d").distinct()
 
 
-def sorted_pairs(pairs: DataFrame) -> DataFrame:
-    """Pairs (or links) in ascending text order of (ip_s, ip_d): the order that
-    decides vertex numbering. A sort is a range shuffle, so use it for output
-    only; numbering uses ``dense_number`` instead."""
-    return pairs.orderBy("ip_s", "ip_d")
-
-
 def ports_by_process(links: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per (pair, process): its distinct service ports, sorted as text."""
     return links.groupBy(*by, "ip_s", "ip_d", "process").agg(
@@ -60,9 +53,3 @@ def edge_labels(links: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     details = edge_processes(links, by)
     return details.select(*by, "ip_s", "ip_d", C.edge_label("processes", "conn_count").alias("label"),
                           "conn_count")
-
-
-def map_form(details: DataFrame) -> DataFrame:
-    """Process-to-ports as a map column, for callers that want lookups."""
-    return details.withColumn(
-        "process_ports", F.map_from_entries(F.transform("processes", lambda p: F.struct(p["process"], p["ports"]))))

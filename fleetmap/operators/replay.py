@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmap.functions import columns as C
-from fleetmap.operators.joins import join_small_or_shuffle
 from fleetmap.operators.store import EDGE_COLUMNS, NODE_COLUMNS, Store, run_edge_keys, run_vertex_keys
+from fleetmap.session import ensure_checkpoint_dir
 
 
 def _literal_array(values: list[int]) -> Column:
@@ -89,7 +89,8 @@ def store_states(initial: Store, labels: DataFrame, run_ms: list[int], retention
         F.when(F.col("prev_end").isNull() & (F.col("start") > 1), _gap(F.lit(1), F.col("start"))),
         F.when(F.col("prev_end") < F.col("start"), _gap(F.col("prev_end"), F.col("start"))),
         F.when(F.col("next_start").isNull() & (F.col("end") <= m), _gap(F.col("end"), end_of_time))))
-    gaps = spans.groupBy("id").agg(F.flatten(F.collect_list(gaps_here)).alias("gaps"))
+    ensure_checkpoint_dir(labels.sparkSession)
+    gaps = spans.groupBy("id").agg(F.flatten(F.collect_list(gaps_here)).alias("gaps")).checkpoint()
 
     # Edge versions, cut at the first step from their start at which an end is missing.
     seen_edges = run_edge_keys(labels, ("step",))
@@ -100,10 +101,8 @@ def store_states(initial: Store, labels: DataFrame, run_ms: list[int], retention
     edge_store = initial.edges.join(first_edge, ["src", "dst"], "left").select(
         *EDGE_COLUMNS, F.lit(1).alias("start"), F.coalesce(F.col("first"), end_of_time).alias("next"))
     versions = edge_runs.unionByName(edge_store)
-    versions = join_small_or_shuffle(versions, gaps.select(F.col("id").alias("src"), F.col("gaps").alias("g_src")),
-                                     ["src"])
-    versions = join_small_or_shuffle(versions, gaps.select(F.col("id").alias("dst"), F.col("gaps").alias("g_dst")),
-                                     ["dst"])
+    versions = versions.join(gaps.select(F.col("id").alias("src"), F.col("gaps").alias("g_src")), "src", "left") \
+        .join(gaps.select(F.col("id").alias("dst"), F.col("gaps").alias("g_dst")), "dst", "left")
 
     def first_missing(g: str) -> Column:
         start = F.col("start")

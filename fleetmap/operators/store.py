@@ -52,6 +52,12 @@ def run_edge_keys(labels: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
                          F.col("label").alias("type"))
 
 
+def positional_edges(edges: DataFrame) -> DataFrame:
+    """A graph's edges in store form between vertex numbers instead of vertex keys."""
+    return edges.select(F.col("src").cast("string").alias("src"), F.col("dst").cast("string").alias("dst"),
+                        F.col("label").alias("type"))
+
+
 def stamp_run(vertices: DataFrame, run_ms, id_col: str = "key") -> DataFrame:
     """Store nodes for a run's vertices: id, ip, category, the run's UTC day
     as dd-MM-yyyy, and the run time in epoch milliseconds."""
@@ -157,7 +163,7 @@ def expired_node_report(store: Store, run_ms: int, retention_days: int = 30) ->
     cutoff = retention_cutoff(run_ms, retention_days)
     doomed = store.nodes.where(F.col("timestamp").isNotNull() & (F.col("timestamp") <= F.lit(cutoff)))
     ends = (store.edges.select(F.col("src").alias("id"), F.lit(1).alias("n"))
-            .unionByName(store.edges.select(F.col("dst").alias("id"), F.lit(1).alias("n"))))
+            .unionByName(store.edges.where("src <> dst").select(F.col("dst").alias("id"), F.lit(1).alias("n"))))
     edge_counts = ends.join(doomed.select("id"), "id", "left_semi").groupBy("id").agg(F.sum("n").alias("edges"))
     return (doomed.join(edge_counts, "id", "left")
             .select("id", "ip", "timestamp",
@@ -274,3 +280,29 @@ class SnapshotStore:
             .parquet(f"{self.root}/data/seq={seq}")
         self._fs.create(self._path(f"{self.root}/commits/{seq}-{int(run_id)}-{int(run_ms)}"), True).close()
         return self.read(seq)
+
+
+def newest_snapshots(spark: SparkSession, work_dir: str) -> SnapshotStore:
+    """The store under ``work_dir`` that was begun last, or a new one."""
+    number = 1
+    while SnapshotStore(spark, f"{work_dir.rstrip('/')}/store-{number + 1}").committed():
+        number += 1
+    return SnapshotStore(spark, f"{work_dir.rstrip('/')}/store-{number}")
+
+
+def snapshots_for_runs(spark: SparkSession, work_dir: str, runs: list[tuple[int, int, int]]) -> SnapshotStore:
+    """The newest store under ``work_dir`` whose committed runs are the first of
+    ``runs`` (seq, run_id, run_ms), or a new one.
+
+    A run that turns up or drops out in the middle changes every later state.
+    The store is then built anew beside the old one, which stays as it is.
+    """
+    number, match = 1, None
+    while True:
+        snapshots = SnapshotStore(spark, f"{work_dir.rstrip('/')}/store-{number}")
+        done = snapshots.committed()
+        if not done:
+            return match or snapshots
+        if done == runs[:len(done)]:
+            match = snapshots
+        number += 1

@@ -13,6 +13,7 @@ from fleetmap.operators import analytics as AN
 from fleetmap.operators import export as X
 from fleetmap.operators.display import node_layout, node_styles, short_labels
 from fleetmap.operators.graph import (
+    Graph,
     address_edges,
     build_graph,
     edge_ids,
@@ -30,7 +31,7 @@ from fleetmap.operators.links import (
 )
 from fleetmap.operators.numbering import dense_number
 from fleetmap.plans import common
-from fleetmap.plans.jobs import dependency_graph_job, write_graph_files
+from fleetmap.plans.jobs import dependency_graph_job
 from fleetmap.session import new_work_dir
 from fleetmap.operators.graph import build_dependency_graph
 from fleetmap.plans.sql_fragments import LABELS_CTE, LINKS_CTE, NUMERIC_VERTICES_CTE, VERTICES_CTE
@@ -287,6 +288,7 @@ def export_sigma_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sigma JSON document: writes it and returns its elements."""
     g = common.graph(spark, tables_dir)
     numbered = edge_ids(g.edges)
+    g = Graph(g.vertices, numbered)
     X.write_lines(X.sigma_document(g, numbered), new_work_dir(spark, "sigma"))
     return X.sigma_elements(g, numbered)
 
@@ -295,6 +297,7 @@ def export_gexf_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """GEXF document: writes it and returns its node and edge elements."""
     g = common.graph(spark, tables_dir)
     numbered = edge_ids(g.edges)
+    g = Graph(g.vertices, numbered)
     X.write_lines(X.gexf_document(g, numbered), new_work_dir(spark, "gexf"))
     return X.gexf_elements(g)
 
@@ -409,8 +412,3 @@ def dependency_tiers_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tier of every address from front ends down to back ends."""
     return ALG.dependency_tiers(address_edges(common.links(spark, tables_dir)))
 
-
-def dependency_graph_files(spark: SparkSession, tables_dir: str, out_dir: str, audits: bool = False) -> None:
-    """Write every graph file of all lines to ``out_dir``."""
-    g = common.graph(spark, tables_dir)
-    write_graph_files(g, out_dir, records=common.records(spark, tables_dir) if audits else None, audits=audits)

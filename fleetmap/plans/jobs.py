@@ -12,20 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmap.operators import export as X
-from fleetmap.operators.graph import Graph, build_dependency_graph, edge_ids, graph_from_labels, pair_labels
+from fleetmap.operators.graph import Graph, build_dependency_graph, edge_ids, pair_labels
 from fleetmap.operators.history import RUN, run_order
-from fleetmap.operators.ingest import parse_records
+from fleetmap.operators.ingest import parse_lines, parse_records
 from fleetmap.operators.store import (
     SnapshotStore,
     Store,
     refresh_store,
+    newest_snapshots,
     run_edge_keys,
     run_vertex_keys,
+    snapshots_for_runs,
     stamp_run,
 )
 from fleetmap.operators.numbering import dense_number
 from fleetmap.operators.replay import store_states
-from fleetmap.sources.tables import CONN_LINES_SCHEMA
+from fleetmap.sources.tables import CONN_LINES_SCHEMA, read_or_empty
 
 
 class GraphOutputs(NamedTuple):
@@ -40,6 +42,8 @@ def write_graph_files(graph: Graph, out_dir: str, single_file: bool = False, see
     audits when ``audits`` is set. An empty graph gives empty but valid documents."""
     out = out_dir.rstrip("/")
     numbered = edge_ids(graph.edges)
+    # The numbered edges are written once and hold all that the documents need.
+    graph = Graph(graph.vertices, numbered.drop("edge_id"))
     X.write_triplets(graph, f"{out}/triplets", single_file)
     X.write_lines(X.sigma_document(graph, numbered, seed), f"{out}/graph.json", single_file)
     X.write_lines(X.gexf_document(graph, numbered), f"{out}/graph.gexf", single_file)
@@ -50,10 +54,7 @@ def write_graph_files(graph: Graph, out_dir: str, single_file: bool = False, see
         numbered_pairs = dense_number(pairs, ["ip_s", "ip_d"], name="pos")
         X.write_lines(X.audit_pair_lines(numbered_pairs).select(F.lit(0).alias("section"), "pos", "line"),
                       f"{out}/audit_pairs", single_file)
-        edge_audit = X.audit_edge_lines(pairs).select(
-            F.lit(0).alias("section"), F.when(F.col("line") == F.lit(X.C.AUDIT_HEADER), F.lit(0))
-            .otherwise(F.lit(1)).cast("bigint").alias("pos"), "line")
-        X.write_lines(edge_audit, f"{out}/audit_edges", single_file)
+        X.write_lines(X.edge_audit_document(numbered_pairs), f"{out}/audit_edges", single_file)
     return GraphOutputs(graph, numbered)
 
 
@@ -62,14 +63,17 @@ def dependency_graph_job(spark: SparkSession, lines: DataFrame, out_dir: str | N
                          seed: int = 0) -> GraphOutputs:
     """The whole job: all gathered lines -> dependency graph -> graph files.
 
-    ``lines`` has at least ``value`` (and ``line_id``/``run_id`` for the
-    record audit). Malformed lines drop silently; repeated and redelivered
+    ``lines`` has at least ``value``; plain-text logs, whose lines have no ids, are
+    audited in the order of the file. Malformed lines drop silently; repeated and redelivered
     lines do not change the graph.
     """
     graph = build_dependency_graph(lines, port_order)
     if out_dir is None:
         return GraphOutputs(graph, edge_ids(graph.edges))
-    records = parse_records(lines) if audits and "line_id" in lines.columns else None
+    records = None
+    if audits:
+        records = parse_records(lines) if "line_id" in lines.columns else parse_lines(
+            lines.withColumn("line_id", F.monotonically_increasing_id()), keep=("line_id",))
     return write_graph_files(graph, out_dir, single_file, seed, records, audits)
 
 
@@ -99,12 +103,14 @@ def run_dependency_graph_job(spark: SparkSession, lines_path: str, run_id: int,
 def stage_run_labels(lines: DataFrame, runs: DataFrame, path: str, port_order: str = "lexical") -> DataFrame:
     """Per-pair labels of every run in ``runs``, computed in one pass over the
     lines and written partitioned by run_id, so each refresh reads only its
-    own run's folder."""
+    own run's folder. Folders of other runs stay."""
     labels = pair_labels(lines.join(runs.select("run_id"), "run_id", "left_semi"), port_order, by=RUN)
-    labels.write.mode("overwrite").partitionBy("run_id").parquet(path)
-    spark = lines.sparkSession
-    return spark.read.schema("ip_s string, ip_d string, label string, conn_count bigint, run_id bigint") \
-        .parquet(path)
+    labels.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
+    return staged_run_labels(lines.sparkSession, path)
+
+
+def staged_run_labels(spark: SparkSession, path: str) -> DataFrame:
+    return read_or_empty(spark, path, "ip_s string, ip_d string, label string, conn_count bigint, run_id bigint")
 
 
 def run_store_inputs(labels: DataFrame, run_ms: int) -> tuple[DataFrame, DataFrame]:
@@ -158,19 +164,39 @@ class Replay(NamedTuple):
 def replay_store_history_job(spark: SparkSession, lines: DataFrame, collect_runs: DataFrame, initial: Store,
                              work_dir: str, retention_days: int = 30, port_order: str = "lexical") -> Replay:
     """Rebuild the stored graph by applying every complete run in time order,
-    starting from ``initial``; one snapshot per run under ``work_dir``."""
+    starting from ``initial``; one snapshot per run under ``work_dir``.
+
+    A later call goes on behind the runs that it has in common with the earlier
+    one and reads the lines of the others only. It takes for granted that the lines of
+    applied runs are still the same; a new ``work_dir`` starts afresh.
+    """
     runs = complete_runs_in_order(collect_runs)
-    snapshots = SnapshotStore(spark, f"{work_dir.rstrip('/')}/store")
-    staged_path = f"{work_dir.rstrip('/')}/run_labels"
-    if snapshots.latest_seq() >= len(runs) and runs:
-        staged = spark.read.schema("ip_s string, ip_d string, label string, conn_count bigint, run_id bigint") \
-            .parquet(staged_path)
-    else:
-        staged = stage_run_labels(lines, run_order(collect_runs), staged_path, port_order)
+    snapshots = snapshots_for_runs(spark, work_dir, runs)
+    staged_path = f"{snapshots.root}/run_labels"
+    if todo := runs[snapshots.latest_seq():]:
+        ids = spark.createDataFrame([(run_id,) for _, run_id, _ in todo], "run_id bigint")
+        stage_run_labels(lines, ids, staged_path, port_order)
+    staged = staged_run_labels(spark, staged_path)
     final = replay_runs(spark, staged, runs, initial, snapshots, retention_days)
     return Replay(final, snapshots, staged, runs)
 
 
-def graph_of_labels(labels: DataFrame) -> Graph:
-    """Numbered graph of one run's staged labels."""
-    return graph_from_labels(labels.select("ip_s", "ip_d", "label", "conn_count"))
+def refresh_job(spark: SparkSession, lines: DataFrame, collect_runs: DataFrame, initial: Store, work_dir: str,
+                run_id: int, retention_days: int = 30) -> Store:
+    """Merge one more run into the newest stored graph under ``work_dir``.
+
+    The run must be complete and have started after all runs merged so far:
+    an older one would overwrite newer times and labels.
+    """
+    snapshots = newest_snapshots(spark, work_dir)
+    done = snapshots.committed()
+    ms_of = {run: run_ms for _, run, run_ms in complete_runs_in_order(collect_runs)}
+    if run_id not in ms_of:
+        raise ValueError(f"run {run_id} is not a complete run")
+    if run_id in {run for _, run, _ in done}:
+        raise ValueError(f"run {run_id} has been merged already")
+    if done and ms_of[run_id] <= done[-1][2]:
+        raise ValueError(f"run {run_id} started before run {done[-1][1]}, which has been merged already")
+    current = snapshots.read(done[-1][0]) if done else initial
+    labels = pair_labels(lines.where(F.col("run_id") == F.lit(run_id)))
+    return snapshots.write(len(done) + 1, run_id, ms_of[run_id], refresh_with_run(current, labels, ms_of[run_id], retention_days))

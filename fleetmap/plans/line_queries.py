@@ -9,13 +9,15 @@ from fleetmap.operators import agents as A
 from fleetmap.operators import analytics as AN
 from fleetmap.operators.export import audit_record_fields
 from fleetmap.operators.ingest import (
+    connections_view,
     drop_empty_endpoints,
     drop_self_loops,
-    malformed_lines,
     orient_connections,
+    write_quarantine,
 )
 from fleetmap.plans import common
 from fleetmap.plans.sql_fragments import LINE_REGEX, ORIENTED_CTE, PARSED_CTE
+from fleetmap.session import ensure_checkpoint_dir, new_work_dir
 
 PARSED_RECORDS_SQL = f"WITH {PARSED_CTE} SELECT * FROM parsed"
 
@@ -161,14 +163,42 @@ scored AS (
 SELECT rule, records, correct, CASE WHEN records > 0 THEN correct / records END AS accuracy FROM scored"""
 
 
+AGENT_LINE_AGREEMENT_SQL = f"""
+WITH {PARSED_CTE}, {_VALID_RECORDS_CTE},
+seen AS (
+  SELECT run_id, split_part(lower(hostname), '.', 1) AS host, ip_1, port_1, ip_2, port_2, 1 AS line, 0 AS agent FROM parsed
+  UNION ALL
+  SELECT run_id, split_part(lower(hostname), '.', 1), ip_1, port_1, ip_2, port_2, 0, 1 FROM valid
+),
+sockets AS (SELECT run_id, host, max(line) AS line, max(agent) AS agent FROM seen GROUP BY run_id, host, ip_1, port_1, ip_2, port_2)
+SELECT run_id, host, count(*) FILTER (WHERE line = 1 AND agent = 1) AS in_both,
+       count(*) FILTER (WHERE agent = 0) AS lines_only, count(*) FILTER (WHERE line = 0) AS agent_only
+FROM sockets GROUP BY run_id, host"""
+
+CONNECTIONS_VIEW_SQL = f"WITH {ORIENTED_CTE} SELECT hostname, ip_s, ip_d, port, process FROM oriented"
+
+
+def agent_line_agreement_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and host, sockets that lines and agent records agree on, to judge the agent's roll-out."""
+    return A.line_agreement(common.records(spark, tables_dir), common.agent_records(spark, tables_dir))
+
+
+def connections_view_query(spark: SparkSession, tables_dir: str, name: str = "connections",
+                           statement: str = "SELECT * FROM connections") -> DataFrame:
+    """The user's own SQL statement over the oriented connections, registered as ``name``."""
+    connections = orient_connections(common.records(spark, tables_dir), "lexical")
+    connections_view(connections.select("hostname", "ip_s", "ip_d", "port", "process"), name)
+    return spark.sql(statement)
+
+
 def parse_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six fields of every line that matches the line pattern, one row per line_id."""
     return common.records(spark, tables_dir)
 
 
 def malformed_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines the pattern rejects, for the collector quarantine."""
-    return malformed_lines(common.lines(spark, tables_dir))
+    """Lines the pattern rejects: adds them to a new quarantine table and returns it."""
+    return write_quarantine(common.lines(spark, tables_dir), new_work_dir(spark, "malformed-lines"))
 
 
 def orient_connections_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,8 +262,10 @@ def approx_top_processes_query(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def ingest_agent_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid agent records as oriented connections."""
-    return A.ingest_agent_records(common.agent_records(spark, tables_dir))
+    """Valid agent records as oriented connections: adds them to a new connections
+    table, with the rejected ones in a quarantine beside it, and returns the table."""
+    work = new_work_dir(spark, "agent-records")
+    return A.write_agent_run(common.agent_records(spark, tables_dir), f"{work}/connections", f"{work}/quarantine")[0]
 
 
 def quarantine_agent_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,6 +291,7 @@ def orientation_accuracy_query(spark: SparkSession, tables_dir: str) -> DataFram
 
 def learned_server_side_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines oriented by server sides learned from agent records."""
-    endpoints, ports = A.learn_service_sides(common.agent_records(spark, tables_dir))
+    ensure_checkpoint_dir(spark)
+    endpoints, ports = (t.checkpoint() for t in A.learn_service_sides(common.agent_records(spark, tables_dir)))
     return A.apply_learned_sides(common.records(spark, tables_dir), endpoints, ports)
 

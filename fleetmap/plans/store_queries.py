@@ -4,22 +4,15 @@ complete run, retention, full replays, lookups and checks. Each takes
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmap.operators import store as S
-from fleetmap.operators.graph import pair_labels, vertex_ids
+from fleetmap.operators.graph import graph_from_labels, pair_labels, vertex_ids
 from fleetmap.plans import common
 from fleetmap.plans.jobs import Replay, refresh_with_run, replay_store_history_job, run_store_inputs
-from fleetmap.plans.sql_fragments import FIRST_RUN_STORE_INPUTS_CTE, FIRST_RUN_VERTICES_CTE
-from fleetmap.session import ensure_checkpoint_dir, new_work_dir
-
-FIRST_RUN_CTE = """
-first_run AS (
-  SELECT run_id, run_ms FROM collect_runs WHERE status = 'complete' ORDER BY started_at, run_id LIMIT 1
-)"""
+from fleetmap.plans.sql_fragments import FIRST_RUN_CTE, FIRST_RUN_STORE_INPUTS_CTE, FIRST_RUN_VERTICES_CTE
+from fleetmap.session import new_work_dir
 
 EXPIRE_NODES_SQL = f"""
 WITH {FIRST_RUN_CTE}
@@ -33,7 +26,7 @@ SELECT e.* FROM store_edges e WHERE e.src IN (SELECT id FROM kept) AND e.dst IN
 
 EXPIRED_NODE_REPORT_SQL = f"""
 WITH {FIRST_RUN_CTE},
-ends AS (SELECT src AS id FROM store_edges UNION ALL SELECT dst FROM store_edges)
+ends AS (SELECT src AS id FROM store_edges UNION ALL SELECT dst FROM store_edges WHERE src <> dst)
 SELECT n.id, n.ip, n.timestamp, CAST(floor((f.run_ms - n.timestamp) / CAST(86400000 AS BIGINT)) AS BIGINT) AS days_unseen,
        (SELECT count(*) FROM ends e WHERE e.id = n.id) AS edges
 FROM store_nodes n, first_run f
@@ -128,6 +121,23 @@ def upsert_nodes_positional_query(spark: SparkSession, tables_dir: str) -> DataF
     return S.upsert_nodes(common.store(spark, tables_dir).nodes, S.stamp_run(vertices, run_ms, id_col="id"))
 
 
+def upsert_edges_positional_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The edge merge keyed on positional vertex ids: an edge between two numbers
+    takes the new label even if the numbers meant other addresses before."""
+    labels, _ = _first_run_labels(spark, tables_dir)
+    edges = graph_from_labels(labels.select("ip_s", "ip_d", "label", "conn_count")).edges
+    return S.upsert_edges(common.store(spark, tables_dir).edges, S.positional_edges(edges))
+
+
+UPSERT_EDGES_POSITIONAL_SQL = f"""
+WITH graph AS ({RUN_DEPENDENCY_GRAPH_SQL}),
+new_edges AS (SELECT CAST(src AS VARCHAR) AS src, CAST(dst AS VARCHAR) AS dst, label AS type FROM graph)
+SELECT src, dst, type FROM new_edges
+UNION ALL
+SELECT src, dst, type FROM store_edges s
+WHERE NOT EXISTS (SELECT 1 FROM new_edges n WHERE n.src = s.src AND n.dst = s.dst)"""
+
+
 def ensure_endpoints_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored nodes plus an id-only node for each new edge end of the first run."""
     labels, _ = _first_run_labels(spark, tables_dir)
@@ -206,14 +216,9 @@ def export_store_snapshot_diff_query(spark: SparkSession, tables_dir: str) -> Da
 
 
 def replay(spark: SparkSession, tables_dir: str) -> Replay:
-    """Apply every complete run in order. The work folder is derived from the
-    input folder under this application's checkpoint folder, so a second call
-    in the same application resumes from the committed snapshots and applies
-    nothing again."""
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
-    work = f"{ensure_checkpoint_dir(spark).rstrip('/')}/replay-{tag}"
+    """Apply every complete run in order, in a new work folder: the result depends on the tables alone."""
     return replay_store_history_job(spark, common.lines(spark, tables_dir), common.runs(spark, tables_dir),
-                                    common.store(spark, tables_dir), work)
+                                    common.store(spark, tables_dir), new_work_dir(spark, "replay"))
 
 
 def replay_store_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,19 +288,24 @@ def store_growth(rep: Replay, initial: S.Store) -> DataFrame:
     before_edges = edges.select((F.col("seq") + 1).alias("seq"), "src", "dst")
     inserted = run_nodes.join(before_nodes, ["seq", "id"], "left_anti").groupBy("seq").agg(
         F.count(F.lit(1)).alias("inserted_nodes"))
-    inserted_edges = run_edges.join(before_edges, ["seq", "src", "dst"], "left_anti").groupBy("seq").agg(
-        F.count(F.lit(1)).alias("inserted_edges"))
     n_after = nodes.groupBy("seq").agg(F.count(F.lit(1)).alias("nodes"))
     e_after = edges.groupBy("seq").agg(F.count(F.lit(1)).alias("edges"))
     n_before = n_after.select((F.col("seq") + 1).alias("seq"), F.col("nodes").alias("nodes_before"))
-    e_before = e_after.select((F.col("seq") + 1).alias("seq"), F.col("edges").alias("edges_before"))
+    # An edge went with an expired end if that end was stored or merged in this run and is gone afterwards.
+    expired = (before_nodes.unionByName(run_nodes.select("seq", "id"))
+               .join(nodes, ["seq", "id"], "left_anti").distinct())
+    gone = (before_edges.unionByName(run_edges.select("seq", "src", "dst"))
+            .join(edges, ["seq", "src", "dst"], "left_anti").distinct())
+    removed = (gone.join(expired.withColumnRenamed("id", "src"), ["seq", "src"], "left_semi").select("seq", "src", "dst")
+               .unionByName(gone.join(expired.withColumnRenamed("id", "dst"), ["seq", "dst"], "left_semi").select("seq", "src", "dst"))
+               .distinct().groupBy("seq").agg(F.count(F.lit(1)).alias("removed_edges")))
     joined = (runs.join(n_after, "seq", "left").join(e_after, "seq", "left").join(n_before, "seq", "left")
-              .join(e_before, "seq", "left").join(inserted, "seq", "left").join(inserted_edges, "seq", "left"))
+              .join(inserted, "seq", "left").join(removed, "seq", "left"))
     return joined.select(
         "run_id", _zero_if_null("nodes").cast("bigint").alias("nodes"), _zero_if_null("edges").cast("bigint").alias("edges"),
         _zero_if_null("inserted_nodes").cast("bigint").alias("inserted_nodes"),
         (_zero_if_null("nodes_before") + _zero_if_null("inserted_nodes") - _zero_if_null("nodes")).cast("bigint").alias("expired_nodes"),
-        (_zero_if_null("edges_before") + _zero_if_null("inserted_edges") - _zero_if_null("edges")).cast("bigint").alias("removed_edges"))
+        _zero_if_null("removed_edges").cast("bigint").alias("removed_edges"))
 
 
 def store_growth_by_run_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ stay text, exactly as collected.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,3 +87,26 @@ def scan_log(spark: SparkSession, path: str) -> DataFrame:
     """
     return spark.read.text(path)
 
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A Parquet folder with its declared schema; no rows if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def append_new_rows(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Append the rows whose ``key`` the table at ``path`` doesn't hold yet, in
+    folders by run_id, and return the whole table.
+
+    Deliveries of one run may come in parts and in any order: each adds what is
+    new, and a repeated delivery adds nothing. Only the folders of the delivered
+    runs are read to find out.
+    """
+    spark = rows.sparkSession
+    runs = rows.select(F.col("run_id").alias("_run")).distinct()
+    held = read_or_empty(spark, path, rows.schema)
+    held = held.join(runs, F.col("run_id").eqNullSafe(F.col("_run")), "left_semi").select(key)
+    rows.join(held, key, "left_anti").write.mode("append").partitionBy("run_id").parquet(path)
+    return read_or_empty(spark, path, rows.schema).select(rows.columns)

@@ -13,18 +13,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from fleetmap.functions import columns as C
 from fleetmap.operators.history import run_order
 from fleetmap.operators.ingest import orient_connections, parse_lines
 from fleetmap.operators.links import edge_labels
-from fleetmap.operators.store import SnapshotStore, Store
+from fleetmap.operators.store import Store, snapshots_for_runs
 from fleetmap.plans import common
 from fleetmap.plans.jobs import replay_runs
 from fleetmap.plans.sql_fragments import LINE_REGEX
 from fleetmap.session import new_work_dir
-from fleetmap.sources.tables import CONN_LINES_SCHEMA
+from fleetmap.sources.tables import CONN_LINES_SCHEMA, read_or_empty
 
 ON_TIME_HOURS = 24
 
@@ -51,13 +50,6 @@ def with_run_times(lines: DataFrame, collect_runs: DataFrame, on_time_hours: int
         .withColumn("delay_s", C.whole_seconds_between("received_at", "started_at"))
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def _run_to_end(query_builder, checkpoint: str):
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -67,43 +59,31 @@ def _run_to_end(query_builder, checkpoint: str):
 # ---------------------------------------------------------- line counts
 
 def stream_run_line_counts(spark: SparkSession, lines_path: str, collect_runs: DataFrame, work_dir: str,
-                           on_time_hours: int = ON_TIME_HOURS, dedupe_delay: str = "3 days") -> DataFrame:
+                           on_time_hours: int = ON_TIME_HOURS, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Per run: on-time and late lines, on-time lines that parse, and the
-    largest delay. Copies of a line (same line_id, identical rows) are dropped
-    within the watermark on received_at; counts are streaming aggregates whose
-    updated rows are written per micro-batch."""
+    largest delay. Each micro-batch stages one narrow row per line; a line that
+    comes again in a later batch counts once, in whatever order the files arrive."""
     root = work_dir.rstrip("/")
-    events = (with_run_times(line_stream(spark, lines_path), collect_runs, on_time_hours)
-              .withWatermark("received_at", dedupe_delay)
-              .dropDuplicatesWithinWatermark(["line_id"]))
-    counts = events.groupBy("run_id").agg(
-        F.count_if(F.col("on_time")).alias("on_time"),
-        F.count_if(~F.col("on_time")).alias("late"),
-        F.count_if(F.col("on_time") & C.line_matches("value")).alias("parsed_on_time"),
-        F.max("delay_s").alias("max_delay_s"))
+    timed = with_run_times(line_stream(spark, lines_path, files_per_trigger), collect_runs, on_time_hours)
 
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(f"{root}/updates/batch={batch_id}")
-
-    _run_to_end(counts.writeStream.outputMode("update").foreachBatch(write_updates), f"{root}/checkpoint")
-    updates = _read_batches(spark, f"{root}/updates",
-                            "run_id bigint, on_time bigint, late bigint, parsed_on_time bigint, "
-                            "max_delay_s bigint, batch_id bigint")
-    latest = updates.groupBy("run_id").agg(F.max(F.struct("batch_id", "on_time", "late", "parsed_on_time",
-                                                          "max_delay_s")).alias("u"))
-    return collect_runs.select("run_id").join(latest, "run_id", "left").select(
-        "run_id",
-        F.coalesce(F.col("u.on_time"), F.lit(0)).cast("bigint").alias("on_time"),
-        F.coalesce(F.col("u.late"), F.lit(0)).cast("bigint").alias("late"),
-        F.coalesce(F.col("u.parsed_on_time"), F.lit(0)).cast("bigint").alias("parsed_on_time"),
-        F.col("u.max_delay_s").cast("bigint").alias("max_delay_s"))
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        batch.select("line_id", "run_id", "on_time", "delay_s", F.coalesce(C.line_matches("value"), F.lit(False)).alias("parsed")) \
+            .write.mode("overwrite").parquet(f"{root}/lines/batch={batch_id}")
+
+    _run_to_end(timed.writeStream.foreachBatch(stage), f"{root}/checkpoint")
+    staged = read_or_empty(spark, f"{root}/lines", "line_id bigint, run_id bigint, on_time boolean, delay_s bigint, "
+                                                   "parsed boolean, batch bigint").dropDuplicates(["line_id"])
+    counts = staged.groupBy("run_id").agg(
+        F.count_if("on_time").alias("on_time"), F.count_if(~F.col("on_time")).alias("late"),
+        F.count_if(F.col("on_time") & F.col("parsed")).alias("parsed_on_time"), F.max("delay_s").alias("max_delay_s"))
+    return collect_runs.select("run_id").join(counts, "run_id", "left").fillna(0, ["on_time", "late", "parsed_on_time"])
 
 
 # ------------------------------------------------------- first sightings
 
 def stream_new_dependencies(spark: SparkSession, lines_path: str, collect_runs: DataFrame, work_dir: str,
-                            on_time_hours: int = ON_TIME_HOURS) -> tuple[DataFrame, DataFrame]:
+                            on_time_hours: int = ON_TIME_HOURS,
+                            files_per_trigger: int = FILES_PER_TRIGGER) -> tuple[DataFrame, DataFrame]:
     """First sighting of every dependency from on-time lines.
 
     The streaming state keeps, per pair, the smallest (run start, run,
@@ -112,7 +92,7 @@ def stream_new_dependencies(spark: SparkSession, lines_path: str, collect_runs:
     sightings, alerts).
     """
     root = work_dir.rstrip("/")
-    on_time = with_run_times(line_stream(spark, lines_path), collect_runs, on_time_hours).where("on_time")
+    on_time = with_run_times(line_stream(spark, lines_path, files_per_trigger), collect_runs, on_time_hours).where("on_time")
     parsed = parse_lines(on_time, keep=("line_id", "run_id", "started_at", "received_at"))
     oriented = orient_connections(parsed, keep=("run_id", "started_at", "received_at"))
     pairs = oriented.where(F.col("ip_s") != F.col("ip_d")).groupBy("ip_s", "ip_d").agg(
@@ -122,82 +102,81 @@ def stream_new_dependencies(spark: SparkSession, lines_path: str, collect_runs:
     def write_updates(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("ip_s", "ip_d", F.col("first.run_id").alias("first_run_id"),
                             F.col("first.started_at").alias("first_started_at"),
-                            F.col("first.received_at").alias("first_received_at"))
+                            F.col("first.received_at").alias("first_received_at")).persist()
         rows.write.mode("overwrite").parquet(f"{root}/updates/batch={batch_id}")
-        earlier = _read_batches(spark, f"{root}/alerts", alert_schema).where(F.col("batch") < F.lit(batch_id))
+        earlier = read_or_empty(spark, f"{root}/alerts", alert_schema).where(F.col("batch") < F.lit(batch_id))
         fresh = rows.join(earlier.select("ip_s", "ip_d"), ["ip_s", "ip_d"], "left_anti")
         fresh.select("ip_s", "ip_d", "first_run_id", "first_received_at").write.mode("overwrite") \
             .parquet(f"{root}/alerts/batch={batch_id}")
+        rows.unpersist()
 
     _run_to_end(pairs.writeStream.outputMode("update").foreachBatch(write_updates), f"{root}/checkpoint")
-    updates = _read_batches(spark, f"{root}/updates",
+    updates = read_or_empty(spark, f"{root}/updates",
                             "ip_s string, ip_d string, first_run_id bigint, first_started_at timestamp, "
                             "first_received_at timestamp, batch bigint")
     first = updates.groupBy("ip_s", "ip_d").agg(
         F.min(F.struct("first_started_at", "first_run_id", "first_received_at")).alias("f"))
     sightings = first.select("ip_s", "ip_d", F.col("f.first_run_id").alias("first_run_id"),
                              F.col("f.first_received_at").alias("first_received_at"))
-    return sightings, _read_batches(spark, f"{root}/alerts", alert_schema)
+    return sightings, read_or_empty(spark, f"{root}/alerts", alert_schema)
 
 
 # --------------------------------------------------------- store refresh
 
 def stream_store_refresh(spark: SparkSession, lines_path: str, collect_runs: DataFrame, initial: Store,
-                         work_dir: str, on_time_hours: int = ON_TIME_HOURS,
-                         retention_days: int = 30) -> tuple[Store, DataFrame]:
+                         work_dir: str, on_time_hours: int = ON_TIME_HOURS, retention_days: int = 30,
+                         flush: bool = False, files_per_trigger: int = FILES_PER_TRIGGER) -> tuple[Store, DataFrame]:
     """Keep the stored graph current from streaming lines, one refresh per
     complete run, in started_at order.
 
-    Each micro-batch stages the distinct links of its on-time lines per run
-    and counts its late lines per run. A complete run is applied once the
-    stream has passed its on-time limit (all its on-time lines are in); runs
-    still open when the input ends are applied then. Applied runs are
-    committed snapshots, so a restart never applies a run twice. Returns the
-    final store and the late-line counts per run.
+    The stream only stages the links and line ids of each micro-batch. Once
+    all waiting input is staged, the runs whose on-time limit the newest line has
+    passed are applied; ``flush`` applies the open ones too. The order of the files
+    and the size of the batches therefore make no difference. Returns the final
+    store and, per run, late_lines and missed_lines: on-time lines that only came
+    after their run had been applied by an earlier call.
     """
     root = work_dir.rstrip("/")
-    snapshots = SnapshotStore(spark, f"{root}/store")
     order = [(int(r["seq"]), int(r["run_id"]), int(r["run_ms"]), r["started_at"])
              for r in run_order(collect_runs).orderBy("seq").collect()]
-    links_schema = "run_id bigint, ip_s string, ip_d string, port string, process string, batch bigint"
-
-    def apply_closed(limit_seq: int) -> None:
-        if snapshots.latest_seq() >= limit_seq:
-            return
-        done = snapshots.latest_seq()
-        todo = [(seq, run_id, run_ms) for seq, run_id, run_ms, _ in order if done < seq <= limit_seq]
-        # Only the links of runs still to apply are read again (run ids are
-        # run metadata, one per run).
-        staged = _read_batches(spark, f"{root}/links", links_schema).where(
-            F.col("run_id").isin([run_id for _, run_id, _ in todo]))
-        labels = edge_labels(staged.select("run_id", "ip_s", "ip_d", "port", "process").distinct(), by=("run_id",))
-        replay_runs(spark, labels, [(seq, run_id, run_ms) for seq, run_id, run_ms, _ in order if seq <= limit_seq],
-                    initial, snapshots, retention_days)
 
     def stage(batch: DataFrame, batch_id: int) -> None:
         timed = batch.select("line_id", "run_id", "value", "received_at", "on_time").persist()
-        late = timed.where(~F.col("on_time")).select("run_id", "line_id").distinct()
-        late.write.mode("overwrite").parquet(f"{root}/late/batch={batch_id}")
+        timed.select("run_id", "line_id", "on_time", "received_at").write.mode("overwrite") \
+            .parquet(f"{root}/lines/batch={batch_id}")
         parsed = parse_lines(timed.where("on_time"), keep=("run_id",))
         links = orient_connections(parsed, keep=("run_id",)).where(F.col("ip_s") != F.col("ip_d")) \
             .select("run_id", "ip_s", "ip_d", "port", "process").distinct()
         links.write.mode("overwrite").parquet(f"{root}/links/batch={batch_id}")
-        newest = timed.agg(F.max("received_at")).first()[0]
         timed.unpersist()
-        if newest is not None:
-            closed = [seq for seq, _, _, started in order
-                      if started is not None and newest.timestamp() > started.timestamp() + on_time_hours * 3600]
-            if closed:
-                apply_closed(max(closed))
 
-    timed = with_run_times(line_stream(spark, lines_path), collect_runs, on_time_hours)
+    timed = with_run_times(line_stream(spark, lines_path, files_per_trigger), collect_runs, on_time_hours)
     _run_to_end(timed.writeStream.foreachBatch(stage), f"{root}/checkpoint")
-    apply_closed(len(order))
+
+    seen = read_or_empty(spark, f"{root}/lines", "run_id bigint, line_id bigint, on_time boolean, received_at timestamp, batch bigint")
+    newest, last_batch = seen.agg(F.max("received_at"), F.max("batch")).first()
+    closed = [run for run in order if flush or newest is not None and run[3] is not None
+              and newest.timestamp() > run[3].timestamp() + on_time_hours * 3600]
+    runs = [run[:3] for run in order]
+    snapshots = snapshots_for_runs(spark, root, runs)
+    todo = runs[snapshots.latest_seq():len(closed)]
+    applied_schema = "run_id bigint, applied bigint"
+    if todo:
+        # Noted before the runs are applied: a stop in between applies them again, with a later note.
+        spark.createDataFrame([(run_id, last_batch) for _, run_id, _ in todo], applied_schema) \
+            .write.mode("append").parquet(f"{root}/applied")
+        # Run ids are run metadata, one per run.
+        staged = read_or_empty(spark, f"{root}/links", "run_id bigint, ip_s string, ip_d string, port string, process string, "
+                                                       "batch bigint").where(F.col("run_id").isin([run_id for _, run_id, _ in todo]))
+        labels = edge_labels(staged.select("run_id", "ip_s", "ip_d", "port", "process").distinct(), by=("run_id",))
+        replay_runs(spark, labels, runs[:len(closed)], initial, snapshots, retention_days)
     done = snapshots.latest_seq()
-    final = snapshots.read(done) if done else initial
-    late_counts = _read_batches(spark, f"{root}/late", "run_id bigint, line_id bigint, batch bigint") \
-        .groupBy("run_id").agg(F.count_distinct("line_id").alias("late_lines"))
-    return final, late_counts
+    applied = read_or_empty(spark, f"{root}/applied", applied_schema).groupBy("run_id").agg(F.max("applied").alias("applied"))
+    lines = seen.groupBy("run_id", "line_id").agg(F.min("batch").alias("first"), F.first("on_time").alias("on_time"))
+    counts = lines.join(applied, "run_id", "left").groupBy("run_id").agg(
+        F.count_if(~F.col("on_time")).alias("late_lines"),
+        F.count_if(F.col("on_time") & (F.col("first") > F.col("applied"))).alias("missed_lines"))
+    return snapshots.read(done) if done else initial, counts
 
 
 # ------------------------------------------------------------ named queries
@@ -222,7 +201,7 @@ def stream_new_dependencies_query(spark: SparkSession, tables_dir: str) -> DataF
 def stream_store_refresh_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored nodes after streaming every complete run's on-time lines."""
     final, _ = stream_store_refresh(spark, _lines_path(tables_dir), common.runs(spark, tables_dir),
-                                    common.store(spark, tables_dir), new_work_dir(spark, "stream-store"))
+                                    common.store(spark, tables_dir), new_work_dir(spark, "stream-store"), flush=True)
     return final.nodes
 
 

@@ -4,13 +4,17 @@ import json
 import os
 import xml.etree.ElementTree as ET
 
+import pytest
 from pyspark.sql import functions as F
 
+from test_fixtures import SAMPLE
+
 from fleetmap.operators import agents as A
 from fleetmap.operators.ingest import write_quarantine
 from fleetmap.operators.store import SnapshotStore
 from fleetmap.plans import common
-from fleetmap.plans.jobs import complete_runs_in_order, replay_store_history_job, run_dependency_graph_job
+from fleetmap import cli
+from fleetmap.plans.jobs import complete_runs_in_order, refresh_job, replay_store_history_job, run_dependency_graph_job
 from fleetmap.session import new_work_dir
 
 
@@ -72,7 +76,7 @@ def test_replay_resumes_without_reapplying(spark, small_tables):
     half = [r["run_id"] for r in runs.collect() if r["run_id"] in {run_id for _, run_id, _ in order[:len(order) // 2]}]
     partial_runs = runs.where(F.col("run_id").isin(half) | (F.col("status") != "complete"))
     replay_store_history_job(spark, lines, partial_runs, store, work)
-    snapshots = SnapshotStore(spark, f"{work}/store")
+    snapshots = SnapshotStore(spark, f"{work}/store-1")
     assert snapshots.latest_seq() == len(order) // 2
     before = {seq: run_id for seq, run_id, _ in snapshots.committed()}
     final = replay_store_history_job(spark, lines, runs, store, work).final
@@ -82,3 +86,60 @@ def test_replay_resumes_without_reapplying(spark, small_tables):
     fresh = replay_store_history_job(spark, lines, runs, store, new_work_dir(spark, "test-fresh")).final
     assert sorted(map(tuple, final.nodes.collect())) == sorted(map(tuple, fresh.nodes.collect()))
     assert sorted(map(tuple, final.edges.collect())) == sorted(map(tuple, fresh.edges.collect()))
+
+
+def store_rows(store):
+    return sorted(map(tuple, store.nodes.collect())), sorted(map(tuple, store.edges.collect()))
+
+
+def test_replay_with_a_run_added_in_the_middle_equals_a_fresh_one(spark, small_tables):
+    lines, runs, store = common.lines(spark, small_tables), common.runs(spark, small_tables), common.store(spark, small_tables)
+    left_out = complete_runs_in_order(runs)[-3][1]
+    work = new_work_dir(spark, "test-late-run")
+    replay_store_history_job(spark, lines, runs.where(F.col("run_id") != left_out), store, work)
+    late = replay_store_history_job(spark, lines, runs, store, work)
+    assert [run for _, run, _ in late.snapshots.committed()] == [run for _, run, _ in complete_runs_in_order(runs)]
+    fresh = replay_store_history_job(spark, lines, runs, store, new_work_dir(spark, "test-fresh-run"))
+    assert store_rows(late.final) == store_rows(fresh.final)
+
+
+def test_refresh_refuses_runs_out_of_order(spark, small_tables):
+    lines, runs, store = common.lines(spark, small_tables), common.runs(spark, small_tables), common.store(spark, small_tables)
+    order = [run for _, run, _ in complete_runs_in_order(runs)]
+    unfinished = runs.where("status <> 'complete'").first()["run_id"]
+    work = new_work_dir(spark, "test-refresh")
+    refresh_job(spark, lines, runs, store, work, order[1])
+    for run in (order[0], order[1], unfinished):
+        with pytest.raises(ValueError):
+            refresh_job(spark, lines, runs, store, work, run)
+    after = refresh_job(spark, lines, runs, store, work, order[2])
+    assert after.nodes.where(F.col("timestamp") == complete_runs_in_order(runs)[2][2]).count() > 0
+
+
+def test_a_run_delivered_in_parts_is_whole(spark, small_tables):
+    records, lines = common.agent_records(spark, small_tables), common.lines(spark, small_tables)
+    conns, quarantine, malformed = (new_work_dir(spark, f"test-{n}") for n in ("parts", "parts-quarantine", "parts-lines"))
+    for half in (0, 1, 1):
+        A.write_agent_run(records.where(F.col("record_id") % 2 == half), conns, quarantine)
+        write_quarantine(lines.where(F.col("line_id") % 2 == half), malformed)
+    key = lambda df, c: sorted(r[c] for r in df.select(c).collect())
+    assert key(spark.read.parquet(conns), "record_id") == key(A.ingest_agent_records(records), "record_id")
+    assert key(spark.read.parquet(quarantine), "record_id") == key(A.quarantine_agent_records(records), "record_id")
+    from fleetmap.operators.ingest import malformed_lines
+    assert key(spark.read.parquet(malformed), "line_id") == key(malformed_lines(lines), "line_id")
+
+
+def test_text_log_with_audits_from_the_command_line(spark, tmp_path):
+    log = tmp_path / "connections.out"
+    log.write_bytes("\r\n".join([*SAMPLE, "no connection"]).encode())
+    cli.main(["graph", "--text", "--lines", str(log), "--out", str(tmp_path / "map"), "--audits"])
+    records = [f"Some(NetstatRecord({line}))" for line in SAMPLE]
+    assert read_text(str(tmp_path / "map/audit_records")).splitlines() == records
+    links = {("10.22.0.127", "10.23.233.110"), ("10.22.0.127", "172.31.11.118"), ("10.22.0.1274", "10.23.233.110"),
+             ("10.23.233.110", "10.22.0.127"), ("10.23.233.110", "172.31.11.118"), ("172.31.11.118", "10.22.0.127"),
+             ("172.31.11.118", "10.23.233.110")}
+    keys = [f"ip_s: {a}_s - ip_d: {b}_d" for a, b in sorted(links)]
+    assert read_text(str(tmp_path / "map/audit_edges")).splitlines() == ["Starting debug ", *keys]
+    assert read_text(str(tmp_path / "map/audit_pairs")).splitlines() == [
+        "Starting debug ", *[f"row: [{a},{b}] - {k}" for (a, b), k in zip(sorted(links), keys, strict=True)]]
+    assert len(os.listdir(tmp_path / "map/audit_edges")) > 4

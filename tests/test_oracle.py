@@ -24,6 +24,8 @@ CASES = [
     (L.ingest_agent_records_query, L.INGEST_AGENT_RECORDS_SQL),
     (L.quarantine_agent_records_query, L.QUARANTINE_AGENT_RECORDS_SQL),
     (L.drop_empty_endpoints_query, L.DROP_EMPTY_ENDPOINTS_SQL),
+    (L.agent_line_agreement_query, L.AGENT_LINE_AGREEMENT_SQL),
+    (L.connections_view_query, L.CONNECTIONS_VIEW_SQL),
     (L.fleet_graph_from_agents_query, L.FLEET_GRAPH_FROM_AGENTS_SQL),
     (L.orientation_accuracy_query, L.ORIENTATION_ACCURACY_SQL),
     (G.service_links_query, G.SERVICE_LINKS_SQL),
@@ -72,6 +74,8 @@ CASES = [
     (S.stamp_run_query, S.STAMP_RUN_SQL),
     (S.upsert_nodes_query, S.UPSERT_NODES_SQL),
     (S.upsert_nodes_positional_query, S.UPSERT_NODES_POSITIONAL_SQL),
+    (S.upsert_edges_positional_query, S.UPSERT_EDGES_POSITIONAL_SQL),
+    (G.numeric_dependency_graph_query, G.NUMERIC_DEPENDENCY_GRAPH_SQL),
     (S.upsert_edges_query, S.UPSERT_EDGES_SQL),
     (S.ensure_endpoints_query, S.ENSURE_ENDPOINTS_SQL),
     (S.refresh_dependency_store_query, S.REFRESH_DEPENDENCY_STORE_SQL),

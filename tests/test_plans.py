@@ -2,6 +2,7 @@
 
 from fleetmap.plans import common
 from fleetmap.plans import graph_queries as G
+from fleetmap.plans import line_queries as L
 
 
 def plan_text(df) -> str:
@@ -36,3 +37,15 @@ def test_graph_edges_avoid_single_partition(spark, small_tables):
 def test_run_filter_reaches_the_scan(spark, small_tables):
     df = common.run_lines(spark, small_tables, 20240102014146)
     assert "PushedFilters: [IsNotNull(run_id), EqualTo(run_id,20240102014146)]" in plan_text(df)
+
+
+def test_building_a_line_query_starts_no_job(spark, small_tables):
+    sc = spark.sparkContext
+    sc.setJobGroup("building", "building a query")
+    try:
+        L.parse_records_query(spark, small_tables)
+        L.drop_self_loops_query(spark, small_tables)
+        L.host_addresses_query(spark, small_tables)
+        assert not sc.statusTracker().getJobIdsForGroup("building")
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
