@@ -5,10 +5,10 @@ still hits where some of them were replaced. The hashes of all masked windows of
 the documents are joined to those of the passages, and around each hit the passage
 is laid on the document word by word.
 
-Few windows of a corpus belong to a benchmark. A bitmap of fixed size, set at the
-hashes of the passages, goes to all executors and holds back nearly all other
+Few windows of a corpus belong to a benchmark. A Bloom filter of fixed size over
+the hashes of the passages goes to all executors and holds back nearly all other
 windows before the shuffle. A benchmark of any size gives the same results: a
-fuller bitmap only lets more windows through to the join.
+fuller filter only lets more windows through to the join.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ MASKS = ("11011011111", "11110110111", "10111101101", "111111111")
 LEAST_WORDS = 5
 SIMILARITY = 0.8
 BITMAP_BITS = 1 << 25
+BITS_PER_SEED = 4
 
 
 def masked_hashes(hashes: np.ndarray, mask: str, number: int) -> np.ndarray:
@@ -66,6 +67,15 @@ def _passage_seeds(batches: Iterator[pa.RecordBatch], masks: tuple[str, ...]) ->
                                    "place": pa.array((at - words.first[owner[at]]).astype(np.int32))})
 
 
+def in_bitmap(values: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """The places of the values whose bits are all set."""
+    last, left = np.uint64(BITMAP_BITS - 1), np.arange(len(values))
+    for i in range(BITS_PER_SEED):
+        slot = ((values[left] & last) + np.uint64(i) * (values[left] >> np.uint64(32))) & last
+        left = left[bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0]
+    return left
+
+
 def _hits(batches: Iterator[pa.RecordBatch], masks: tuple[str, ...], bitmap) -> Iterator[pa.RecordBatch]:
     """The documents that hold a window set in the bitmap, with these windows."""
     bits = bitmap.value
@@ -74,8 +84,7 @@ def _hits(batches: Iterator[pa.RecordBatch], masks: tuple[str, ...], bitmap) ->
             words = split_words(data, offsets)
             found = []
             for at, values in seeds(words, masks, words.hashes()):
-                slot = values % np.uint64(BITMAP_BITS)
-                hit = bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0
+                hit = in_bitmap(values, bits)
                 found.append((at[hit], values[hit]))
             at, values = (np.concatenate(x) for x in zip(*found, strict=True))
             if not len(at):
@@ -143,7 +152,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     lengths = [r[0] for r in items.select(F.size(F.array_remove(F.split("text", r"[ \t-\r]+"), "")).alias("n"))
                .where(F.col("n").between(LEAST_WORDS, min(map(len, MASKS)) - 1)).distinct().collect()]
     masks = MASKS + tuple("1" * n for n in sorted(lengths))
-    slot = F.expr(f"seed & {BITMAP_BITS - 1}")
+    last = BITMAP_BITS - 1
+    slot = F.explode(F.array(*[F.expr(f"((seed & {last}) + {i} * shiftrightunsigned(seed, 32)) & {last}") for i in range(BITS_PER_SEED)]))
     bits = np.zeros(BITMAP_BITS // 8, np.uint8)
     rows = (wanted.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 8).alias("byte"))
             .agg(F.bit_or(F.expr("shiftleft(1, int(slot % 8))")).alias("bits")).toArrow())
