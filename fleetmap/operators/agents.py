@@ -74,9 +74,31 @@ def write_agent_run(records: DataFrame, connections_path: str, quarantine_path:
 
 def fleet_graph_from_agents(records: DataFrame, port_order: str = "lexical") -> DataFrame:
     """Per-pair labels built from agent records instead of raw lines."""
+    return edge_labels(agent_links(records, port_order))
+
+
+def agent_links(records: DataFrame, port_order: str = "lexical") -> DataFrame:
+    """Distinct service links of the valid agent records."""
     # Copies of a record give the same link, so they needn't be dropped first.
-    conns = drop_self_loops(_oriented(_valid_rows(records), port_order))
-    return edge_labels(service_links(conns))
+    return service_links(drop_self_loops(_oriented(_valid_rows(records), port_order)))
+
+
+def stated_server_sides(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Parsed lines with the server end that agent records of the same run state
+    for the same socket, whichever end reported it: line_id, run_id, ip_s, ip_d, port
+    and the number of these records. Lines without such a record, with records that
+    contradict each other, or between equal addresses are left out."""
+    end_1, end_2 = F.struct(F.col("ip_1").alias("ip"), F.col("port_1").alias("port")), F.struct(F.col("ip_2").alias("ip"), F.col("port_2").alias("port"))
+    socket = [F.least(end_1, end_2).alias("low"), F.greatest(end_1, end_2).alias("high")]
+    server = F.when(F.col("local_role") == "server", end_1).otherwise(end_2)
+    stated = (valid_agent_records(records).where(F.col("local_role").isin("server", "client"))
+              .select("run_id", *socket, server.alias("server")).groupBy("run_id", "low", "high")
+              .agg(F.min("server").alias("server"), F.max("server").alias("other"), F.count(F.lit(1)).alias("records"))
+              .where(F.col("server") == F.col("other")).drop("other"))
+    known = lines.where(F.col("ip_1") != F.col("ip_2")).select("line_id", "run_id", *socket).join(stated, ["run_id", "low", "high"])
+    client = F.when(F.col("server") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    return known.select("line_id", "run_id", client["ip"].alias("ip_s"), F.col("server.ip").alias("ip_d"),
+                        F.col("server.port").alias("port"), "records")
 
 
 def labelled_records(records: DataFrame) -> DataFrame:

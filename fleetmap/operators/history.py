@@ -88,6 +88,23 @@ def label_changes_by_run(run_labels: DataFrame, collect_runs: DataFrame) -> Data
             .select("run_id", "ip_s", "ip_d", "old_label", F.col("label").alias("new_label")))
 
 
+def dependency_validity_periods(run_labels: DataFrame, collect_runs: DataFrame) -> DataFrame:
+    """The history of the map as periods: one row per longest stretch of consecutive
+    complete runs in which a pair has the same label, from the start of its first run
+    to the start of the run after its last (null if there is none yet).
+
+    The window holds one row per run at most for each pair and label.
+    """
+    pairs = complete_run_pairs(run_labels, collect_runs)
+    order = Window.partitionBy("ip_s", "ip_d", "label").orderBy("seq")
+    periods = (pairs.withColumn("stretch", F.col("seq") - F.row_number().over(order)).groupBy("ip_s", "ip_d", "label", "stretch")
+               .agg(F.min(F.struct("seq", "run_id", "started_at")).alias("first"), F.max(F.struct("seq", "run_id")).alias("last")))
+    after = run_order(collect_runs).select((F.col("seq") - 1).alias("last_seq"), F.col("started_at").alias("valid_to"))
+    return periods.join(after, F.col("last.seq") == F.col("last_seq"), "left").select(
+        "ip_s", "ip_d", "label", F.col("first.run_id").alias("first_run_id"), F.col("last.run_id").alias("last_run_id"),
+        F.col("first.started_at").alias("valid_from"), "valid_to")
+
+
 def positional_id_churn(run_labels: DataFrame, collect_runs: DataFrame) -> DataFrame:
     """For each complete run after the first: keys that are vertices in both it
     and its previous complete run, and how many of them got another positional id."""

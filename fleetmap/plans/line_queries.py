@@ -16,7 +16,7 @@ from fleetmap.operators.ingest import (
     write_quarantine,
 )
 from fleetmap.plans import common
-from fleetmap.plans.sql_fragments import LINE_REGEX, ORIENTED_CTE, PARSED_CTE
+from fleetmap.plans.sql_fragments import LINE_REGEX, ORIENTED_CTE, PARSED_CTE, VALID_RECORDS_CTE
 from fleetmap.session import ensure_checkpoint_dir, new_work_dir
 
 PARSED_RECORDS_SQL = f"WITH {PARSED_CTE} SELECT * FROM parsed"
@@ -95,22 +95,8 @@ WITH {PARSED_CTE}
 SELECT split_part(lower(hostname), '.', 1) AS host_name, ip_1 AS ip, count(DISTINCT line_id) AS lines
 FROM parsed GROUP BY ALL"""
 
-_VALID_RECORDS_CTE = """
-one_record AS (SELECT DISTINCT * FROM conn_records),
-checked AS (
-  SELECT *, (coalesce(trim(hostname), '') = '' OR coalesce(trim(ip_1), '') = '' OR coalesce(trim(port_1), '') = ''
-             OR coalesce(trim(ip_2), '') = '' OR coalesce(trim(port_2), '') = ''
-             OR coalesce(trim(process), '') = '') AS missing
-  FROM one_record
-),
-valid AS (
-  SELECT record_id, run_id, trim(hostname) AS hostname, trim(ip_1) AS ip_1, trim(port_1) AS port_1,
-         trim(ip_2) AS ip_2, trim(port_2) AS port_2, trim(process) AS process, local_role
-  FROM checked WHERE NOT missing AND state = 'ESTABLISHED'
-)"""
-
 INGEST_AGENT_RECORDS_SQL = f"""
-WITH {_VALID_RECORDS_CTE}
+WITH {VALID_RECORDS_CTE}
 SELECT record_id, run_id, hostname,
        CASE WHEN port_1 < port_2 THEN ip_2 ELSE ip_1 END AS ip_s,
        CASE WHEN port_1 < port_2 THEN ip_1 ELSE ip_2 END AS ip_d,
@@ -118,7 +104,7 @@ SELECT record_id, run_id, hostname,
 FROM valid"""
 
 QUARANTINE_AGENT_RECORDS_SQL = f"""
-WITH {_VALID_RECORDS_CTE}
+WITH {VALID_RECORDS_CTE}
 SELECT record_id, run_id, state,
        CASE WHEN missing THEN 'missing_field' ELSE 'not_established' END AS reason
 FROM checked WHERE missing OR state IS DISTINCT FROM 'ESTABLISHED'"""
@@ -128,7 +114,7 @@ WITH one_record AS (SELECT DISTINCT record_id, run_id, ip_1, ip_2 FROM conn_reco
 SELECT record_id, run_id, ip_1, ip_2 FROM one_record WHERE length(ip_1) > 0 AND length(ip_2) > 0"""
 
 FLEET_GRAPH_FROM_AGENTS_SQL = f"""
-WITH {_VALID_RECORDS_CTE},
+WITH {VALID_RECORDS_CTE},
 oriented AS (
   SELECT CASE WHEN port_1 < port_2 THEN ip_2 ELSE ip_1 END AS ip_s,
          CASE WHEN port_1 < port_2 THEN ip_1 ELSE ip_2 END AS ip_d,
@@ -146,7 +132,7 @@ SELECT ip_s, ip_d,
 FROM process_ports GROUP BY ip_s, ip_d"""
 
 ORIENTATION_ACCURACY_SQL = f"""
-WITH {_VALID_RECORDS_CTE},
+WITH {VALID_RECORDS_CTE},
 labelled AS (
   SELECT local_role, port_1 < port_2 AS lex,
          coalesce(CASE WHEN regexp_full_match(port_1, '[+-]?[0-9]+') AND regexp_full_match(port_2, '[+-]?[0-9]+')
@@ -164,7 +150,7 @@ SELECT rule, records, correct, CASE WHEN records > 0 THEN correct / records END
 
 
 AGENT_LINE_AGREEMENT_SQL = f"""
-WITH {PARSED_CTE}, {_VALID_RECORDS_CTE},
+WITH {PARSED_CTE}, {VALID_RECORDS_CTE},
 seen AS (
   SELECT run_id, split_part(lower(hostname), '.', 1) AS host, ip_1, port_1, ip_2, port_2, 1 AS line, 0 AS agent FROM parsed
   UNION ALL

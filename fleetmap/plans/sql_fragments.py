@@ -21,6 +21,20 @@ parsed AS (
   WHERE value IS NOT NULL AND regexp_matches(value, '{LINE_REGEX}')
 )"""
 
+VALID_RECORDS_CTE = """
+one_record AS (SELECT DISTINCT * FROM conn_records),
+checked AS (
+  SELECT *, (coalesce(trim(hostname), '') = '' OR coalesce(trim(ip_1), '') = '' OR coalesce(trim(port_1), '') = ''
+             OR coalesce(trim(ip_2), '') = '' OR coalesce(trim(port_2), '') = ''
+             OR coalesce(trim(process), '') = '') AS missing
+  FROM one_record
+),
+valid AS (
+  SELECT record_id, run_id, trim(hostname) AS hostname, trim(ip_1) AS ip_1, trim(port_1) AS port_1,
+         trim(ip_2) AS ip_2, trim(port_2) AS port_2, trim(process) AS process, local_role
+  FROM checked WHERE NOT missing AND state = 'ESTABLISHED'
+)"""
+
 ORIENTED_CTE = PARSED_CTE + """,
 oriented AS (
   SELECT line_id, run_id, hostname,

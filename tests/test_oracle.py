@@ -3,12 +3,19 @@
 import pytest
 
 from conftest import as_bag, duck
+from fleetmap.plans import fleet_queries as FQ
 from fleetmap.plans import graph_queries as G
 from fleetmap.plans import line_queries as L
 from fleetmap.plans import run_queries as R
 from fleetmap.plans import store_queries as S
 
 CASES = [
+    (FQ.combined_dependency_graph_query, FQ.COMBINED_DEPENDENCY_GRAPH_SQL),
+    (FQ.unreported_addresses_query, FQ.UNREPORTED_ADDRESSES_SQL),
+    (FQ.host_dependency_map_query, FQ.HOST_DEPENDENCY_MAP_SQL),
+    (FQ.process_dependencies_query, FQ.PROCESS_DEPENDENCIES_SQL),
+    (FQ.line_server_labels_query, FQ.LINE_SERVER_LABELS_SQL),
+    (FQ.dependency_validity_periods_query, FQ.DEPENDENCY_VALIDITY_PERIODS_SQL),
     (L.parse_records_query, L.PARSED_RECORDS_SQL),
     (L.malformed_lines_query, L.MALFORMED_LINES_SQL),
     (L.orient_connections_query, L.LEXICAL_ORIENTATION_SQL),
