@@ -199,6 +199,23 @@ def test_near_copies_are_grouped_and_others_left_alone(spark):
     assert near_copies.keep_one_per_group(twice).select("doc_id").distinct().count() == 1
 
 
+def edited(rng, text, share):
+    """The text with this share of its words replaced."""
+    out = text.split()
+    for i in rng.sample(range(len(out)), round(share * len(out))):
+        out[i] = f"changed{rng.randrange(10**9)}"
+    return " ".join(out)
+
+
+def test_copies_of_one_original_that_are_no_copies_of_each_other(spark):
+    rng = random.Random(3)
+    original = words(rng, 400)
+    texts = [edited(rng, original, 0.12) for _ in range(120)]
+    texts[60] = original
+    found = near_copies.near_copy_groups(docs_of(spark, texts)).collect()
+    assert {r["group_id"] for r in found} == {1}
+
+
 def test_edit_similarity_is_levenshtein():
     rng = random.Random(1)
 
