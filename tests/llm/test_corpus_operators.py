@@ -216,6 +216,14 @@ def test_copies_of_one_original_that_are_no_copies_of_each_other(spark):
     assert {r["group_id"] for r in found} == {1}
 
 
+@pytest.mark.parametrize("share", [0.15, 0.2])
+def test_copies_with_many_edits_are_found(spark, share):
+    rng = random.Random(5)
+    originals = [words(rng, 400) for _ in range(150)]
+    found = by_id(near_copies.near_copy_groups(docs_of(spark, originals + [edited(rng, t, share) for t in originals])))
+    assert sum(found[i + 150]["group_id"] == i for i in range(1, 151)) >= 0.97 * 150
+
+
 def test_edit_similarity_is_levenshtein():
     rng = random.Random(1)
 
