@@ -1,7 +1,8 @@
 """Passages of benchmarks inside training documents, found by spaced seeds.
 
 A seed is a mask over consecutive words: words under a 0 are ignored, so a seed
-still hits where some of them were replaced. The hashes of all masked windows of
+still hits where some of them were replaced. The masks are so short that every
+passage with up to a fifth of its words replaced holds at least one seed. The hashes of all masked windows of
 the documents are joined to those of the passages, and around each hit the passage
 is laid on the document word by word.
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from fleetmap.llm.words import Words, mix, split_words, text_blocks
 from fleetmap.session import ensure_checkpoint_dir
 
-MASKS = ("11011011111", "11110110111", "10111101101", "111111111")
+MASKS = ("1111", "11101", "11011", "10111")
 LEAST_WORDS = 5
 SIMILARITY = 0.8
 BITMAP_BITS = 1 << 25
@@ -52,17 +53,13 @@ def seeds(words: Words, masks: tuple[str, ...], hashes: np.ndarray) -> Iterator[
 
 
 def _passage_seeds(batches: Iterator[pa.RecordBatch], masks: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
-    shortest = min(map(len, masks))
     for batch in batches:
         for row, data, offsets in text_blocks(batch.column("text")):
             words = split_words(data, offsets)
             hashes, owner = words.hashes(), words.owner()
-            found = [*seeds(words, masks, hashes)]
-            # A passage shorter than every mask is one seed of all its words.
-            for d in np.flatnonzero((np.diff(words.first) < shortest) & (np.diff(words.first) >= LEAST_WORDS)):
-                own = hashes[words.first[d]:words.first[d + 1]]
-                found.append((words.first[d:d + 1], masked_hashes(own, "1" * len(own), len(own))))
-            at, values = (np.concatenate(x) for x in zip(*found, strict=True))
+            at, values = (np.concatenate(x) for x in zip(*seeds(words, masks, hashes), strict=True))
+            long = np.diff(words.first)[owner[at]] >= LEAST_WORDS
+            at, values = at[long], values[long]
             yield pa.record_batch({"item": batch.column("item").take(pa.array(row + owner[at])), "seed": pa.array(values.view(np.int64)),
                                    "place": pa.array((at - words.first[owner[at]]).astype(np.int32))})
 
@@ -104,19 +101,27 @@ def covered(passage: list[bytes], text: list[bytes], shifts: list[int]) -> tuple
     ``shifts`` (text position minus passage position), and the text's words from
     the first to behind the last of them.
 
-    A word counts if most of its neighbours on the diagonal match as well, so that
-    common words elsewhere on a diagonal don't add up.
+    On the diagonal with most matches every matching word counts. The others hold what
+    stands behind inserted or deleted words: there the matches count from the first to
+    the last one whose neighbours mostly match as well, so that common words elsewhere
+    on a diagonal don't add up.
     """
     n = len(passage)
+    matches = {s: np.array([0 <= i + s < len(text) and passage[i] == text[i + s] for i in range(n)], bool) for s in shifts}
+    order = sorted(shifts, key=lambda s: (-int(matches[s].sum()), s))
     found = np.zeros(n, bool)
     first, last = len(text), 0
     near = np.ones(7)
-    for shift in shifts:
-        same = np.array([0 <= i + shift < len(text) and passage[i] == text[i + shift] for i in range(n)], bool)
-        dense = np.convolve(same, near)[3:3 + n] / np.convolve(np.ones(n), near)[3:3 + n] >= 0.6
-        own = np.flatnonzero(same & dense)
-        if len(own):
-            found[own] = True
+    for shift in order:
+        same = matches[shift].copy()
+        if shift != order[0]:
+            dense = np.flatnonzero(same & (np.convolve(same, near)[3:3 + n] / np.convolve(np.ones(n), near)[3:3 + n] >= 0.6))
+            if not len(dense):
+                continue
+            same[:dense[0]] = same[dense[-1] + 1:] = False
+        if (same & ~found).any():
+            found |= same
+            own = np.flatnonzero(same)
             first, last = min(first, int(own[0]) + shift), max(last, int(own[-1]) + shift + 1)
     return float(found.mean()), first, last
 
@@ -139,8 +144,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     of the document from first_word up to end_word.
 
     Null texts hold nothing. Passages of fewer than LEAST_WORDS words say nothing
-    about a document and are not searched; those shorter than the masks must occur
-    unchanged. Equal passages are searched once, under their smallest id. Repeated
+    about a document and are not searched. Equal passages are searched once, under their smallest id. Repeated
     rows and rows with a null id count as one document by id and text. Other
     columns are ignored.
     """
@@ -149,9 +153,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     items = (benchmark.where(F.col(item_text_col).isNotNull()).groupBy(F.col(item_text_col).alias("text"))
              .agg(F.min(F.col(item_id_col).cast("bigint")).alias("item")))
     wanted = items.select("item", "text").mapInArrow(lambda b: _passage_seeds(b, MASKS), "item long, seed long, place int").checkpoint()
-    lengths = [r[0] for r in items.select(F.size(F.array_remove(F.split("text", r"[ \t-\r]+"), "")).alias("n"))
-               .where(F.col("n").between(LEAST_WORDS, min(map(len, MASKS)) - 1)).distinct().collect()]
-    masks = MASKS + tuple("1" * n for n in sorted(lengths))
     last = BITMAP_BITS - 1
     slot = F.explode(F.array(*[F.expr(f"((seed & {last}) + {i} * shiftrightunsigned(seed, 32)) & {last}") for i in range(BITS_PER_SEED)]))
     bits = np.zeros(BITMAP_BITS // 8, np.uint8)
@@ -160,7 +161,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     bits[np.asarray(rows.column("byte"))] = np.asarray(rows.column("bits"))
     bitmap = spark.sparkContext.broadcast(bits)
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    hits = texts.mapInArrow(lambda b: _hits(b, masks, bitmap), "id long, text string, seeds array<long>, places array<int>") \
+    hits = texts.mapInArrow(lambda b: _hits(b, MASKS, bitmap), "id long, text string, seeds array<long>, places array<int>") \
         .withColumn("text_hash", F.xxhash64("text")).checkpoint()
     met = (hits.select("id", "text_hash", F.explode(F.arrays_zip("seeds", "places")).alias("hit"))
            .select("id", "text_hash", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("at")).join(wanted, "seed")

@@ -279,6 +279,20 @@ def test_leaked_passages_are_found_with_replaced_words(spark):
     assert leaks.find_leaks(docs_of(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_passages_with_a_fifth_of_their_words_replaced_are_found(spark):
+    rng = random.Random(11)
+    items = [words(rng, n) for n in (5, 6, 7, 11, 15, 20, 40, 59) for _ in range(25)]
+    benchmark = spark.createDataFrame(list(enumerate(items, 1)), "item_id long, text string")
+    texts = []
+    for item in items:
+        own = item.split()
+        for i in rng.sample(range(len(own)), len(own) // 5):
+            own[i] = "changed"
+        texts.append(f"{words(rng, 30)} {' '.join(own)} {words(rng, 30)}")
+    found = leaks.find_leaks(docs_of(spark, texts), benchmark).collect()
+    assert {(r["id"], r["item"]) for r in found} == {(i, i) for i in range(1, len(items) + 1)}
+
+
 # ---------------------------------------------------------------- vectors
 
 def test_vector_groups_match_brute_force(spark):
