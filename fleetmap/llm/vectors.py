@@ -6,9 +6,12 @@ it, reads approximate distances off a table of its distances to the code words,
 computes the exact cosine for what remains.
 
 A list is left out only if the hyperplane between it and the query's own list is
-farther away than partners reach. A partner's offset points anywhere, so its part
-across a given plane is about its length over the root of the dimension; MARGIN times
-that misses fewer than one link in a hundred, even among the weakest ones. A
+farther away than partners reach. If offsets between partners point anywhere, their
+part across a given plane is about their length over the root of the dimension, and
+MARGIN times that is enough. Offsets that lie in few directions reach farther. So some
+vectors are compared with all others first, and the margin is widened until all but
+a hundredth of them find every partner. If too few of them have partners to tell, only lists
+that cannot hold any are left out. A
 coded vector is left out only if its table distance exceeds the threshold by more
 than its own coding error, which loses nothing.
 """
@@ -30,6 +33,7 @@ COSINE = 0.9
 TRAINING_VECTORS = 20_000
 LISTS = 4096
 MARGIN = 2.5
+MEASURED, LEAST_MEASURED, COMPLETE = 1000, 20, 0.99
 SUBSPACES, WORDS = 8, 64
 LIST_PART, QUERY_PART = 4_000, 40_000
 _CHUNK = 128
@@ -77,6 +81,21 @@ class Codebook:
         apart = np.sqrt(np.maximum(0, self._near(self.centres, self.centres)[1]))[own]
         return own, squares - squares[np.arange(len(own)), own][:, None] <= 2 * reach * apart + 1e-9
 
+    def crossings(self, queries: np.ndarray, units: np.ndarray, cosine: float) -> np.ndarray:
+        """How far behind the planes around its list each query has partners among
+        the units; -1 if it has none."""
+        own, squares = self._near(queries, self.centres)
+        lists = self._near(units, self.centres)[0]
+        apart = np.sqrt(np.maximum(0, self._near(self.centres, self.centres)[1]))
+        far = np.full(len(queries), -1.0)
+        for first in range(0, len(units), 500):
+            alike = queries @ units[first:first + 500].T
+            q, e = np.nonzero((alike >= cosine) & (alike < 1 - 1e-12))
+            other = lists[first + e]
+            across = (squares[q, other] - squares[q, own[q]]) / np.maximum(2 * apart[own[q], other], 1e-12)
+            np.maximum.at(far, q, np.where(own[q] == other, 0.0, across))
+        return far
+
     def encode(self, units: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of the residuals, and the distance of each vector from its code."""
         rest = np.split(units - self.centres[own], SUBSPACES, axis=1)
@@ -184,6 +203,24 @@ def _search(batches: Iterator[pa.RecordBatch], shared, width: int, cosine: float
         yield part.joined()
 
 
+def _measured_margin(distinct: DataFrame, shared, asked, width: int, cosine: float, reach: float) -> float:
+    """How far behind a plane partners are looked for: as far as the partners of
+    nearly all of the asked vectors lie, found by comparing these with all vectors."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        far = np.full(len(asked.value), -1.0)
+        for whole in batches:
+            for first in range(0, whole.num_rows, 2000):
+                column = pa.array(whole.column("vector").slice(first, 2000).to_pylist(), pa.list_(pa.float64()))
+                far = np.maximum(far, shared.value.crossings(asked.value, unit_vectors(column, width), cosine))
+        has = np.flatnonzero(far >= 0)
+        yield pa.record_batch({"query": pa.array(has), "far": pa.array(far[has])})
+
+    rows = distinct.select("vector").mapInArrow(measure, "query long, far double").groupBy("query").agg(F.max("far").alias("far")).toArrow()
+    if len(rows) < LEAST_MEASURED:
+        return reach
+    return min(reach, max(reach * MARGIN / width ** 0.5, float(np.quantile(np.asarray(rows.column("far")), COMPLETE, method="higher"))))
+
+
 def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = COSINE,
                        training_vectors: int = TRAINING_VECTORS) -> DataFrame:
     """One row per input row: id, n_links (other rows whose cosine with this one is
@@ -209,7 +246,9 @@ def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     width = -(-longest // SUBSPACES) * SUBSPACES
     reach = float(np.sqrt(2 - 2 * cosine)) + 1e-7
     sample = distinct.select("vector").orderBy(F.xxhash64("id")).limit(training_vectors).toArrow().column("vector").combine_chunks()
-    shared = spark.sparkContext.broadcast(Codebook.fit(unit_vectors(sample, width), int(min(LISTS, max(1, 2 * total ** 0.5)))))
+    known_units = unit_vectors(sample, width)
+    shared = spark.sparkContext.broadcast(Codebook.fit(known_units, int(min(LISTS, max(1, 2 * total ** 0.5)))))
+    margin = _measured_margin(distinct, shared, spark.sparkContext.broadcast(known_units[:MEASURED]), width, cosine, reach)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book = shared.value
@@ -217,7 +256,7 @@ def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
             for first in range(0, whole.num_rows, 2000):
                 batch = whole.slice(first, 2000)
                 units = unit_vectors(pa.array(batch.column("vector").to_pylist(), pa.list_(pa.float64())), width)
-                own, near = book.probes(units, reach * min(1.0, MARGIN / width ** 0.5))
+                own, near = book.probes(units, margin)
                 codes, error = book.encode(units, own)
                 yield pa.record_batch({
                     "id": batch.column("id"), "n": batch.column("n"), "size": batch.column("size"), "list": pa.array(own.astype(np.int32)),

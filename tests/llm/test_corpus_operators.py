@@ -313,6 +313,16 @@ def test_vector_groups_match_brute_force(spark):
         assert tuple(found[i]) == (i, 0, i, True)
 
 
+@pytest.mark.parametrize("spread", [6, 10])
+def test_links_of_vectors_that_spread_in_few_directions(spark, spread):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(6000, spread)) @ rng.normal(size=(spread, 64)) + rng.normal(size=(6000, 64)) * 0.05
+    found = by_id(vectors.near_vector_groups(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    linked = (x @ x.T >= 0.9).sum() - len(x)
+    assert linked >= sum(r["n_links"] for r in found.values()) >= 0.97 * linked > 0
+
+
 # ------------------------------------------------------------- everything
 
 def test_empty_tables_give_empty_results(spark):
