@@ -8,7 +8,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmap.llm import language, leaks, near_copies, quality, repeats, secrets, segmentation, token_counts, url_rules, vectors
+from fleetmap.llm import (
+    captures,
+    filter_audit,
+    language,
+    leaks,
+    near_copies,
+    quality,
+    repeats,
+    secrets,
+    segmentation,
+    token_counts,
+    url_rules,
+    vectors,
+)
 
 TOKEN_LIMIT = 4096
 GOOD_QUALITY = 0.3
@@ -95,3 +108,15 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicate embeddings that every vector belongs to."""
     return vectors.near_vector_groups(table(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The index of all pages written as web archives, by site and time. Pages state no capture time."""
+    index = captures.archive_captures(table(spark, tables_dir, "pages"))
+    return index.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to",
+                        "url_key", "captured_at", "archive", "offset", "length")
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document filter removes from each source, at every step of every order."""
+    return filter_audit.audit_filter_orders(filter_audit.failure_cells(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")))
