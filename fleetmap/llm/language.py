@@ -21,6 +21,8 @@ ORDERS = (1, 2, 3)
 BUCKETS = 1 << 15
 TRAINING_TEXTS = 4000
 UNDETERMINED = "und"
+FOREIGN = -2.0
+CHANCE = 6.0
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,12 @@ class LanguageModel:
     priors: np.ndarray
     log_probs: np.ndarray
 
+    def usual_fit(self) -> tuple[np.ndarray, np.ndarray]:
+        """Mean and deviation of an n-gram's log-probability in texts of each language."""
+        share = np.exp(self.log_probs) / np.exp(self.log_probs).sum(1, keepdims=True)
+        mean = (share * self.log_probs).sum(1)
+        return mean, np.sqrt((share * self.log_probs ** 2).sum(1) - mean ** 2)
+
 
 def gram_buckets(data: np.ndarray, offsets: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of all character n-grams of a block of texts, and where those
@@ -111,20 +119,25 @@ def train_language_model(docs: DataFrame, lang_col: str = "lang", text_col: str
     return LanguageModel(languages, np.log(texts / texts.sum()), np.log(counts / counts.sum(1, keepdims=True)))
 
 
-def score_block(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Log-posteriors up to a constant, texts by languages."""
+def score_block(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-posteriors up to a constant, texts by languages, and the n-grams of each text."""
     scores = np.tile(model.priors, (len(offsets) - 1, 1))
     grams, places = gram_buckets(data, offsets, model.log_probs.shape[1])
+    counts = np.zeros(len(offsets) - 1, np.int64)
     for g, at in zip(grams, places, strict=True):
+        counts += np.diff(at)
         for i, table in enumerate(model.log_probs):
             sums = np.concatenate(([0.0], np.cumsum(table[g])))
             scores[:, i] += sums[at[1:]] - sums[at[:-1]]
-    return scores
+    return scores, counts
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: id, lang_pred and score, the posterior probability
-    of that language. Null texts and texts without any letter are ``und`` with
+    """One row per input row: id, lang_pred, score (the posterior probability of that
+    language) and fit: how far the text's mean log-probability by n-gram is above what
+    the language has, after CHANCE deviations are allowed for, which matter in short
+    texts. Under FOREIGN, the text is in none of the known languages. fit is null where
+    there is no language. Null texts and texts without any letter are ``und`` with
     score 0, as is everything if the model knows no language. Repeated rows are
     scored each, ties go to the first language by name, and other columns are
     ignored.
@@ -132,29 +145,46 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
     names = np.array([*model.languages, UNDETERMINED], object)
+    mean, deviation = model.usual_fit()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
             best = np.full(batch.num_rows, len(names) - 1)
-            sure = np.zeros(batch.num_rows)
+            sure, fit = np.zeros(batch.num_rows), np.full(batch.num_rows, np.nan)
             for row, data, offsets in text_blocks(batch.column("text")):
                 if not own.languages:
                     break
-                scores = score_block(own, data, offsets)
+                scores, grams = score_block(own, data, offsets)
                 top = scores.argmax(1)
                 rows = slice(row, row + len(top))
                 best[rows] = top
+                own_fit = (scores[np.arange(len(top)), top] - own.priors[top]) / np.maximum(grams, 1) - mean[top]
+                fit[rows] = own_fit + CHANCE * deviation[top] / np.sqrt(np.maximum(grams, 1))
                 sure[rows] = 1 / np.exp(scores - scores.max(1, keepdims=True)).sum(1)
             readable = np.asarray(batch.column("readable"))
-            best[~readable], sure[~readable] = len(names) - 1, 0.0
+            best[~readable], sure[~readable], fit[~readable] = len(names) - 1, 0.0, np.nan
             yield pa.record_batch({"id": batch.column("id"), "lang_pred": pa.array(names[best].tolist(), pa.string()),
-                                   "score": pa.array(sure)})
+                                   "score": pa.array(sure), "fit": pa.array(fit, from_pandas=True)})
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.lower(text_col).alias("text"), has_letter(F.col(text_col)).alias("readable"))
-    return rows.mapInArrow(score, "id long, lang_pred string, score double")
+    return rows.mapInArrow(score, "id long, lang_pred string, score double, fit double")
 
 
 def has_letter(text: Column) -> Column:
     """Whether a text holds a letter of any script; false for null."""
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
+def drop_foreign(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows and columns of docs whose text is in a language that the model knows.
+
+    Null texts and texts without a letter go. If the model knows no language, all other
+    texts stay. Each row is judged by its own text, whatever its id; repeated rows stay
+    repeated.
+    """
+    judged = docs.withColumn("_text_hash", F.xxhash64(text_col))
+    found = identify_language(judged, model, "_text_hash", text_col)
+    known = found.where(F.col("fit").isNull() | (F.col("fit") >= FOREIGN)).select(F.col("id").alias("_text_hash")).distinct()
+    readable = judged.where(has_letter(F.col(text_col)))
+    return readable.join(known, "_text_hash", "left_semi").drop("_text_hash")

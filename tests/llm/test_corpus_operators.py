@@ -174,6 +174,17 @@ def test_languages_of_held_out_documents(spark, small_tables):
     assert by_id(language.identify_language(docs_of(spark, ["text"]), empty))[1]["lang_pred"] == "und"
 
 
+def test_texts_in_unknown_languages_go(spark, small_tables):
+    model = language.train_language_model(queries.table(spark, small_tables, "documents"))
+    texts = ["The ones that he had there", "Сегодня хорошая погода и мы идём гулять в парк", "12 34", None, "", "今日はとても良い天気なので公園へ散歩に行きます", "The ones that he had there"]
+    docs = spark.createDataFrame([(None if i == 6 else 1, t, 0.5) for i, t in enumerate(texts)], "doc_id long, text string, fit double")
+    kept = language.drop_foreign(docs, model)
+    assert kept.columns == docs.columns and [r["text"] for r in kept.collect()] == [texts[0]] * 2
+    untaught = language.train_language_model(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert language.drop_foreign(docs, untaught).count() == 4
+    assert language.drop_foreign(docs.limit(0), model).count() == 0
+
+
 # ------------------------------------------------------------ near copies
 
 def test_near_copies_are_grouped_and_others_left_alone(spark):
@@ -196,7 +207,34 @@ def test_near_copies_are_grouped_and_others_left_alone(spark):
     for i in [*range(1, 4), 10, 11, *alone]:
         assert found[i]["kept"] and found[i]["group_id"] == i
     twice = docs_of(spark, ["one two three", "one two three"]).unionByName(docs_of(spark, ["one two three"]))
-    assert near_copies.keep_one_per_group(twice).select("doc_id").distinct().count() == 1
+    assert near_copies.keep_one_per_group(twice).count() == 1
+
+
+def test_rows_without_a_usable_id_take_part(spark):
+    rng = random.Random(8)
+    long, other = words(rng, 90), words(rng, 70)
+    rows = [(1, long), (None, long), (None, edited(rng, long, 0.1)), (None, other), (None, other), (5, other + " more"), (5, words(rng, 50)), (None, None), (9, ""), (9, "")]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id long, text string, group_id string")
+    kept = near_copies.keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    texts = [(r["doc_id"], r["text"]) for r in kept.collect()]
+    assert (1, long) in texts and (None, None) in texts and (9, "") in texts and (5, rows[6][1]) in texts and len(texts) == 5
+    assert near_copies.keep_one_per_group(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("length,edits", [(6, 1), (10, 2), (15, 3), (61, 12), (120, 24)])
+def test_short_copies_with_many_edits_are_found(spark, length, edits):
+    rng = random.Random(length)
+    originals = [words(rng, length) for _ in range(200)]
+    found = by_id(near_copies.near_copy_groups(docs_of(spark, originals + [edited(rng, t, edits / length) for t in originals])))
+    assert sum(found[i + 200]["group_id"] == i for i in range(1, 201)) >= 0.9 * 200
+
+
+def test_unrelated_texts_with_a_common_passage_stay_apart(spark):
+    rng = random.Random(9)
+    passage = words(rng, 40)
+    found = near_copies.near_copy_groups(docs_of(spark, [f"{passage} {words(rng, rng.randrange(60, 200))}" for _ in range(3000)]))
+    assert found.where("kept").count() == 3000
 
 
 def edited(rng, text, share):
