@@ -100,8 +100,11 @@ def graph_counts(graph: Graph) -> DataFrame:
 
 
 def sorted_vertices(vertices: DataFrame) -> DataFrame:
-    """Distinct vertices in ascending id order, the order they are stored in."""
-    return vertices.distinct().orderBy("id")
+    """The distinct vertices (id, key) of many runs' graphs, in the order in which they
+    are stored: pos from 0 by id and then key, and the number of runs that give each.
+    ``vertices`` has a run_id column."""
+    rows = vertices.groupBy("id", "key").agg(F.count_distinct("run_id").alias("runs"))
+    return dense_number(rows, ["id", "key"], name="pos").select("pos", "id", "key", "runs")
 
 
 def build_graph(vertices: DataFrame, edges: DataFrame, default: str = "none") -> Graph:

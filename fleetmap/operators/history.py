@@ -18,6 +18,7 @@ from fleetmap.operators.links import edge_labels, service_links
 from fleetmap.operators.store import run_vertex_keys
 
 RUN = ("run_id",)
+ON_TIME_HOURS = 24
 
 
 def run_order(collect_runs: DataFrame, status: str | None = "complete") -> DataFrame:
@@ -34,6 +35,15 @@ def run_order(collect_runs: DataFrame, status: str | None = "complete") -> DataF
                        F.lag("run_id").over(order).alias("prev_run_id"))
 
 
+def with_run_times(lines: DataFrame, collect_runs: DataFrame, on_time_hours: int = ON_TIME_HOURS) -> DataFrame:
+    """Attach started_at of each line's run, the on-time flag and the delay in seconds."""
+    runs = collect_runs.select("run_id", "started_at")
+    joined = lines.join(runs, "run_id")
+    limit = F.col("started_at") + F.expr(f"INTERVAL {int(on_time_hours)} HOURS")
+    return joined.withColumn("on_time", F.col("received_at") <= limit) \
+        .withColumn("delay_s", C.whole_seconds_between("received_at", "started_at"))
+
+
 def first_complete_run(collect_runs: DataFrame) -> DataFrame:
     """The complete run with the smallest started_at (zero or one row)."""
     return run_order(collect_runs).where(F.col("seq") == 1).select("run_id", "run_ms", "started_at")
@@ -168,6 +178,26 @@ def run_statistics(lines: DataFrame, collect_runs: DataFrame, port_order: str =
     return joined.select("run_id", *[F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias(s) for s in stats])
 
 
+def run_links_with_lateness(lines: DataFrame, collect_runs: DataFrame, port_order: str = "lexical",
+                            on_time_hours: int = ON_TIME_HOURS) -> DataFrame:
+    """Distinct links of every complete run, with ``on_time``: whether a line that came
+    in time shows the link. Late lines that repeat a known link change nothing."""
+    runs = collect_runs.where(F.col("status") == "complete")
+    timed = with_run_times(lines.select("run_id", "received_at", "value"), runs, on_time_hours)
+    links = oriented_links_input(timed, port_order, keep=("run_id", "on_time"))
+    return links.groupBy("run_id", "ip_s", "ip_d", "port", "process").agg(F.max("on_time").alias("on_time"))
+
+
+def late_label_changes(run_links: DataFrame) -> DataFrame:
+    """run_id, ip_s, ip_d, old_label and new_label of every pair that late lines gave a
+    new link; old_label is null for pairs that only late lines show. ``run_links`` are
+    those of ``run_links_with_lateness``."""
+    pair = ["run_id", "ip_s", "ip_d"]
+    touched = run_links.join(run_links.where(~F.col("on_time")).select(*pair).distinct(), pair, "left_semi")
+    old = edge_labels(touched.where("on_time"), RUN).select(*pair, F.col("label").alias("old_label"))
+    return edge_labels(touched, RUN).join(old, pair, "left").select(*pair, "old_label", F.col("label").alias("new_label"))
+
+
 def edge_label_history(run_labels: DataFrame) -> DataFrame:
     """Every distinct (src_key, dst_key, label) seen in any single run, with
     the number of runs that produced it."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmap.operators import fleet as FL
 from fleetmap.operators.agents import agent_links, stated_server_sides, valid_agent_records
+from fleetmap.operators.as_of import server_side_as_of_line
 from fleetmap.operators.history import client_server_labels, dependency_validity_periods
 from fleetmap.operators.ingest import parse_lines
 from fleetmap.plans import common
@@ -104,6 +105,33 @@ SELECT ip_s, ip_d, label, a.run_id AS first_run_id, b.run_id AS last_run_id, a.s
 FROM periods JOIN complete_runs a ON a.seq = first JOIN complete_runs b ON b.seq = last LEFT JOIN complete_runs n ON n.seq = last + 1"""
 
 
+# Equals of record_id are copies, so the greatest of each line's statements is a single one.
+SERVER_SIDE_AS_OF_LINE_SQL = f"""
+WITH {PARSED_CTE}, {VALID_RECORDS_CTE},
+stated AS (
+  SELECT v.record_id, c.observed_at, v.ip_1 AS ip, v.port_1 AS port, v.local_role = 'server' AS serves
+  FROM valid v JOIN one_record c USING (record_id) WHERE v.local_role IN ('server', 'client') AND v.ip_1 <> v.ip_2
+  UNION ALL
+  SELECT v.record_id, c.observed_at, v.ip_2, v.port_2, v.local_role = 'client'
+  FROM valid v JOIN one_record c USING (record_id) WHERE v.local_role IN ('server', 'client') AND v.ip_1 <> v.ip_2
+),
+timed AS (SELECT DISTINCT p.*, l.received_at FROM parsed p JOIN conn_lines l USING (line_id) WHERE ip_1 <> ip_2),
+ends AS (
+  SELECT line_id, received_at, ip_1 AS ip, port_1 AS port, ip_2 AS other_ip, port_2 AS other_port FROM timed
+  UNION ALL SELECT line_id, received_at, ip_2, port_2, ip_1, port_1 FROM timed
+)
+SELECT e.line_id, CASE WHEN serves THEN other_ip ELSE ip END AS ip_s, CASE WHEN serves THEN ip ELSE other_ip END AS ip_d,
+       CASE WHEN serves THEN port ELSE other_port END AS port, record_id, observed_at
+FROM ends e JOIN stated s USING (ip, port) WHERE observed_at <= received_at
+QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY observed_at DESC, record_id DESC) = 1"""
+
+
+def server_side_as_of_line_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines oriented by what agents had last said about one of their ends, which helps hosts without the agent too."""
+    lines = parse_lines(common.lines(spark, tables_dir), keep=("line_id", "received_at"))
+    return server_side_as_of_line(lines, common.agent_records(spark, tables_dir))
+
+
 def combined_dependency_graph_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One map of a fleet that reports partly by lines and partly by the newer agent."""
     return FL.combined_labels(common.links(spark, tables_dir), agent_links(common.agent_records(spark, tables_dir)))

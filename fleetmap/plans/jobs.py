@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmap.operators import export as X
-from fleetmap.operators.graph import Graph, build_dependency_graph, edge_ids, pair_labels
-from fleetmap.operators.history import RUN, run_order
-from fleetmap.operators.ingest import parse_lines, parse_records
+from fleetmap.functions import columns as C
+from fleetmap.operators.graph import Graph, build_dependency_graph, edge_ids, graph_from_labels, pair_labels
+from fleetmap.operators.history import RUN, late_label_changes, run_links_with_lateness, run_order
+from fleetmap.operators.ingest import drop_self_loops, orient_connections, parse_lines, parse_records
+from fleetmap.operators.links import edge_labels, service_links
 from fleetmap.operators.store import (
     SnapshotStore,
     Store,
@@ -27,7 +29,8 @@ from fleetmap.operators.store import (
 )
 from fleetmap.operators.numbering import dense_number
 from fleetmap.operators.replay import store_states
-from fleetmap.sources.tables import CONN_LINES_SCHEMA, read_or_empty
+from fleetmap.session import ensure_checkpoint_dir
+from fleetmap.sources.tables import CONN_LINES_SCHEMA, RUN_IN_PATH, read_or_empty, scan_run_logs
 
 
 class GraphOutputs(NamedTuple):
@@ -77,6 +80,26 @@ def dependency_graph_job(spark: SparkSession, lines: DataFrame, out_dir: str | N
     return write_graph_files(graph, out_dir, single_file, seed, records, audits)
 
 
+def text_logs_job(spark: SparkSession, path: str, out_dir: str, port_order: str = "lexical", single_file: bool = False,
+                  audits: bool = False, run_in_path: str = RUN_IN_PATH) -> DataFrame:
+    """Plain-text logs of many runs -> their records and the graph files of the whole log.
+
+    The records are written to ``out_dir``/records and returned: run_id (from the file's
+    path), the six fields, and the number of lines that gave them. Text has no line ids,
+    so equal lines all count. The graph is built from the records, which are parsed once.
+    ``audits`` adds the audits of records (one line per parsed line), pairs and edges.
+    """
+    lines = scan_run_logs(spark, path, run_in_path)
+    records_dir = f"{out_dir.rstrip('/')}/records"
+    counted = parse_lines(lines, keep=RUN).groupBy("run_id", *C.RECORD_FIELDS).agg(F.count(F.lit(1)).alias("lines"))
+    counted.write.mode("overwrite").parquet(records_dir)
+    records = spark.read.schema(counted.schema).parquet(records_dir)
+    links = service_links(drop_self_loops(orient_connections(records, port_order, keep=())))
+    parsed = parse_lines(lines.withColumn("line_id", F.monotonically_increasing_id()), keep=("line_id",)) if audits else None
+    write_graph_files(graph_from_labels(edge_labels(links).checkpoint()), out_dir, single_file, records=parsed, audits=audits)
+    return records
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read gathered lines (Parquet in the conn_lines shape) with an explicit schema."""
     return spark.read.schema(CONN_LINES_SCHEMA).parquet(path)
@@ -105,14 +128,38 @@ def stage_run_labels(lines: DataFrame, runs: DataFrame, path: str, port_order: s
     lines and written partitioned by run_id, so each refresh reads only its
     own run's folder. Folders of other runs stay."""
     labels = pair_labels(lines.join(runs.select("run_id"), "run_id", "left_semi"), port_order, by=RUN)
-    labels.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
+    _write_run_labels(labels, path)
     return staged_run_labels(lines.sparkSession, path)
 
 
+def _write_run_labels(labels: DataFrame, path: str) -> None:
+    labels.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
+
+
 def staged_run_labels(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, path, "ip_s string, ip_d string, label string, conn_count bigint, run_id bigint")
 
 
+def rebuild_late_runs_job(lines: DataFrame, collect_runs: DataFrame, maps_dir: str, port_order: str = "lexical") -> DataFrame:
+    """Bring the stored maps of complete runs up to date with lines that came late, and
+    return what these lines change: run_id, ip_s, ip_d, old_label and new_label.
+
+    ``maps_dir`` holds a map per run, as ``stage_run_labels`` writes them. Only the maps
+    of runs whose stored labels lack something are written again, each in its own folder;
+    a second call finds nothing to write.
+    """
+    spark = lines.sparkSession
+    ensure_checkpoint_dir(spark)
+    links = run_links_with_lateness(lines, collect_runs, port_order).checkpoint()
+    changes = late_label_changes(links).checkpoint()
+    held = staged_run_labels(spark, maps_dir).select("run_id", "ip_s", "ip_d", F.col("label").alias("new_label"))
+    stale = changes.join(held, ["run_id", "ip_s", "ip_d", "new_label"], "left_anti").select("run_id").distinct()
+    # Run ids are run metadata, one per run. They are read before their folders are replaced.
+    if runs := [r["run_id"] for r in stale.collect()]:
+        _write_run_labels(edge_labels(links.where(F.col("run_id").isin(runs)), RUN), maps_dir)
+    return changes
+
+
 def run_store_inputs(labels: DataFrame, run_ms: int) -> tuple[DataFrame, DataFrame]:
     """A run's graph in store form: stamped nodes (id = vertex key) and edges."""
     return stamp_run(run_vertex_keys(labels), run_ms), run_edge_keys(labels)

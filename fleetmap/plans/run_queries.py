@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmap.operators import history as H
+from fleetmap.operators.graph import sorted_vertices, vertex_ids
 from fleetmap.plans import common
-from fleetmap.plans.jobs import dependency_graph_job, run_dependency_graph_job
+from fleetmap.plans.jobs import dependency_graph_job, rebuild_late_runs_job, run_dependency_graph_job, stage_run_labels
 from fleetmap.plans.sql_fragments import RUN_LABELS_CTE
 from fleetmap.session import new_work_dir
 
@@ -73,6 +74,41 @@ SELECT c.run_id, p.run_id AS previous_run_id, coalesce(s.shared_keys, 0) AS shar
 FROM complete_runs c JOIN complete_runs p ON p.seq = c.seq - 1 LEFT JOIN shared s ON s.seq = c.seq"""
 
 
+SORTED_VERTICES_SQL = f"""
+WITH {RUN_LABELS_CTE},
+tagged AS (
+  SELECT run_id, ip_s, ip_d, 0 AS slot, ip_s || '_s' AS key FROM run_labels
+  UNION ALL SELECT run_id, ip_s, ip_d, 1, ip_d || '_d' FROM run_labels
+),
+firsts AS (SELECT * FROM tagged QUALIFY row_number() OVER (PARTITION BY run_id, key ORDER BY ip_s, ip_d, slot) = 1),
+ids AS (SELECT run_id, key, row_number() OVER (PARTITION BY run_id ORDER BY ip_s, ip_d, slot) - 1 AS id FROM firsts)
+SELECT row_number() OVER (ORDER BY id, key) - 1 AS pos, id, key, count(*) AS runs FROM ids GROUP BY id, key"""
+
+# The per-run labels from all lines beside those from lines that came in time.
+_ON_TIME_LINES = """SELECT DISTINCT l.line_id, l.run_id, l.value FROM conn_lines l JOIN collect_runs r USING (run_id)
+  WHERE r.status = 'complete' AND l.received_at <= r.started_at + INTERVAL 24 HOURS"""
+REBUILD_LATE_RUNS_SQL = f"""
+WITH now AS (WITH {RUN_LABELS_CTE} SELECT l.* FROM run_labels l JOIN complete_runs USING (run_id)),
+before AS (WITH {RUN_LABELS_CTE.replace("SELECT DISTINCT line_id, run_id, value FROM conn_lines", _ON_TIME_LINES)} SELECT * FROM run_labels)
+SELECT run_id, ip_s, ip_d, b.label AS old_label, n.label AS new_label
+FROM now n LEFT JOIN before b USING (run_id, ip_s, ip_d) WHERE b.label IS DISTINCT FROM n.label"""
+
+
+def sorted_vertices_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vertices that all runs send to a store with positional ids, in the order of their ids."""
+    return sorted_vertices(vertex_ids(_run_labels(spark, tables_dir), by=H.RUN))
+
+
+def rebuild_late_runs_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What late lines change in the maps of complete runs. The maps are first written from
+    the lines that came in time, as after each run, and then those that changed anew."""
+    lines, runs = common.lines(spark, tables_dir), common.runs(spark, tables_dir)
+    maps = new_work_dir(spark, "run-maps")
+    complete = runs.where("status = 'complete'")
+    stage_run_labels(H.with_run_times(lines, complete).where("on_time").select(lines.columns), complete, maps)
+    return rebuild_late_runs_job(lines, runs, maps)
+
+
 def client_server_labels_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run, the label and connection count of each pair."""
     return H.client_server_labels(common.lines(spark, tables_dir))

@@ -81,13 +81,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def scan_log(spark: SparkSession, path: str) -> DataFrame:
     """Read plain-text connection logs as one ``value`` row per line.
 
-    Accepts files, folders and globs. Line breaks may be LF or CRLF; a
-    carriage return left at the end of a line is whitespace, which the line
-    pattern never takes into a field.
+    Accepts files, folders and globs. A line ends at LF, CR or CRLF.
     """
     return spark.read.text(path)
 
 
+# Where a log's path names its run by the time it started: digits in one piece, or with the
+# day as folders, as in 2024/01/02/established-014146.out.
+RUN_IN_PATH = r".*(?<![0-9])([0-9]{4}/?[0-9]{2}/?[0-9]{2}[^0-9]*[0-9]{6})(?![0-9])"
+
+
+def scan_run_logs(spark: SparkSession, path: str, run_in_path: str = RUN_IN_PATH) -> DataFrame:
+    """Plain-text logs as (run_id, value) rows. The run is the digits in what the first
+    group of ``run_in_path`` matches of the file's path; null if it doesn't match."""
+    run = F.regexp_replace(F.regexp_extract(F.col("_metadata.file_path"), run_in_path, 1), "[^0-9]", "")
+    return scan_log(spark, path).select(run.try_cast("bigint").alias("run_id"), "value")
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """A Parquet folder with its declared schema; no rows if nothing was written there yet."""
     try:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmap.functions import columns as C
-from fleetmap.operators.history import run_order
+from fleetmap.operators.history import ON_TIME_HOURS, run_order, with_run_times
 from fleetmap.operators.ingest import orient_connections, parse_lines
 from fleetmap.operators.links import edge_labels
 from fleetmap.operators.store import Store, snapshots_for_runs
@@ -25,9 +25,6 @@ from fleetmap.plans.sql_fragments import LINE_REGEX
 from fleetmap.session import new_work_dir
 from fleetmap.sources.tables import CONN_LINES_SCHEMA, read_or_empty
 
-ON_TIME_HOURS = 24
-
-
 FILES_PER_TRIGGER = 1000
 
 
@@ -41,15 +38,6 @@ def line_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES_P
             .parquet(path))
 
 
-def with_run_times(lines: DataFrame, collect_runs: DataFrame, on_time_hours: int = ON_TIME_HOURS) -> DataFrame:
-    """Attach started_at of each line's run, the on-time flag and the delay in seconds."""
-    runs = collect_runs.select("run_id", "started_at")
-    joined = lines.join(runs, "run_id")
-    limit = F.col("started_at") + F.expr(f"INTERVAL {int(on_time_hours)} HOURS")
-    return joined.withColumn("on_time", F.col("received_at") <= limit) \
-        .withColumn("delay_s", C.whole_seconds_between("received_at", "started_at"))
-
-
 def _run_to_end(query_builder, checkpoint: str):
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()

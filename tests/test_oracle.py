@@ -14,6 +14,9 @@ CASES = [
     (FQ.unreported_addresses_query, FQ.UNREPORTED_ADDRESSES_SQL),
     (FQ.host_dependency_map_query, FQ.HOST_DEPENDENCY_MAP_SQL),
     (FQ.process_dependencies_query, FQ.PROCESS_DEPENDENCIES_SQL),
+    (FQ.server_side_as_of_line_query, FQ.SERVER_SIDE_AS_OF_LINE_SQL),
+    (R.sorted_vertices_query, R.SORTED_VERTICES_SQL),
+    (R.rebuild_late_runs_query, R.REBUILD_LATE_RUNS_SQL),
     (FQ.line_server_labels_query, FQ.LINE_SERVER_LABELS_SQL),
     (FQ.dependency_validity_periods_query, FQ.DEPENDENCY_VALIDITY_PERIODS_SQL),
     (L.parse_records_query, L.PARSED_RECORDS_SQL),
