@@ -1,10 +1,14 @@
 """Command line for the scheduled jobs.
 
   python -m fleetmap.cli graph   --lines PATH --out DIR [--text] [--numeric-ports] [--single-file] [--audits]
+  python -m fleetmap.cli logs    --path PATH --out DIR [--numeric-ports] [--single-file] [--audits]
   python -m fleetmap.cli run     --lines PATH --run-id N --out DIR [--run-ms MS]
   python -m fleetmap.cli replay  --tables DIR --work DIR
   python -m fleetmap.cli refresh --tables DIR --work DIR --run-id N
+  python -m fleetmap.cli late    --tables DIR --maps DIR
 
+``logs`` takes text files whose path names their run, and writes their records too.
+``late`` rebuilds the maps (one folder per run) that late lines change.
 ``--lines`` is Parquet in the conn_lines shape (or plain text with --text);
 ``--tables`` is a folder holding conn_lines, collect_runs, store_nodes and
 store_edges as Parquet. Output folders are created or replaced; the store
@@ -19,9 +23,11 @@ from fleetmap.plans import common
 from fleetmap.plans.jobs import (
     dependency_graph_job,
     read_lines,
+    rebuild_late_runs_job,
     refresh_job,
     replay_store_history_job,
     run_dependency_graph_job,
+    text_logs_job,
 )
 from fleetmap.session import build_session, ensure_checkpoint_dir
 from fleetmap.sources.tables import scan_log
@@ -37,6 +43,11 @@ def main(argv: list[str] | None = None) -> None:
     g.add_argument("--numeric-ports", action="store_true")
     g.add_argument("--single-file", action="store_true")
     g.add_argument("--audits", action="store_true")
+    t = sub.add_parser("logs", help="records and graph files of text logs of many runs")
+    t.add_argument("--path", required=True)
+    t.add_argument("--out", required=True)
+    for flag in ("--numeric-ports", "--single-file", "--audits"):
+        t.add_argument(flag, action="store_true")
     r = sub.add_parser("run", help="graph files of one collection run")
     r.add_argument("--lines", required=True)
     r.add_argument("--run-id", type=int, required=True)
@@ -49,6 +60,9 @@ def main(argv: list[str] | None = None) -> None:
     f.add_argument("--tables", required=True)
     f.add_argument("--work", required=True)
     f.add_argument("--run-id", type=int, required=True)
+    m = sub.add_parser("late", help="rebuild the maps of runs that late lines change")
+    m.add_argument("--tables", required=True)
+    m.add_argument("--maps", required=True)
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -57,6 +71,10 @@ def main(argv: list[str] | None = None) -> None:
         lines = scan_log(spark, args.lines) if args.text else read_lines(spark, args.lines)
         dependency_graph_job(spark, lines, args.out, "numeric" if args.numeric_ports else "lexical",
                              args.single_file, args.audits)
+    elif args.command == "logs":
+        text_logs_job(spark, args.path, args.out, "numeric" if args.numeric_ports else "lexical", args.single_file, args.audits)
+    elif args.command == "late":
+        rebuild_late_runs_job(common.lines(spark, args.tables), common.runs(spark, args.tables), args.maps)
     elif args.command == "run":
         run_dependency_graph_job(spark, args.lines, args.run_id, args.out, args.run_ms)
     elif args.command == "replay":

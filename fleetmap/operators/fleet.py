@@ -74,3 +74,21 @@ def process_dependencies(records: DataFrame) -> DataFrame:
     sockets = ends.groupBy(*socket).agg(F.collect_set("as_client").alias("clients"), F.collect_set("as_server").alias("servers"))
     return (sockets.withColumn("client_process", F.explode_outer("clients")).withColumn("server_process", F.explode_outer("servers"))
             .groupBy("ip_s", "ip_d", "port", "client_process", "server_process").agg(F.count(F.lit(1)).alias("sockets")))
+
+
+def unused_services(agent_records: DataFrame, sockets: DataFrame) -> DataFrame:
+    """Services that agents see listening and that no socket joins to another address:
+    address, port, processes and last_seen. ``sockets`` has both ends of every known one.
+
+    Services on a wildcard or loopback address can't be told apart by machine and are
+    left out.
+    """
+    address, port, process = plain_address(F.trim("ip_1")), F.trim("port_1"), F.trim("process")
+    listening = (agent_records.where(F.col("state") == "LISTEN")
+                 .select(address.alias("address"), port.alias("port"), F.when(process != "", process).alias("process"), "observed_at")
+                 .where("address not in ('', '0.0.0.0', '::', '*', '::1') and address not like '127.%' and port <> ''"))
+    services = listening.groupBy("address", "port").agg(
+        F.sort_array(F.collect_set("process")).alias("processes"), F.max("observed_at").alias("last_seen"))
+    ends = [F.struct(plain_address(f"ip_{n}").alias("address"), F.col(f"port_{n}").alias("port")) for n in (1, 2)]
+    used = sockets.where(plain_address("ip_1") != plain_address("ip_2")).select(F.inline(F.array(*ends))).distinct()
+    return services.join(used, ["address", "port"], "left_anti")

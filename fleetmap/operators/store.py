@@ -116,6 +116,31 @@ def refresh_store(store: Store, new_nodes: DataFrame, new_edges: DataFrame, run_
     return Store(kept, detach_edges(edges, kept))
 
 
+def migrate_positional_ids(store: Store) -> Store:
+    """Give nodes that are stored under a number the id of key form that their address
+    and role call for, so that later runs update them.
+
+    If several nodes then have one id, the one updated last stays; of equally old ones, the
+    one that had the id already, then the smallest old id. Numbered nodes without an address
+    or a known role keep their number. Edges follow their ends. Of edges that now join the
+    same ends, one stays: one that needed no new id if there is one, then the first by its
+    old ends. A second migration changes nothing.
+    """
+    key = F.concat("ip", F.when(F.col("category") == C.SOURCE, C.CLIENT_SUFFIX).when(F.col("category") == C.TARGET, C.SERVER_SUFFIX))
+    numbered = F.col("id").rlike(r"\A[0-9]+\z") & (F.col("ip") != "") & key.isNotNull()
+    moved = store.nodes.select(F.when(numbered, key).otherwise(F.col("id")).alias("new_id"), *NODE_COLUMNS)
+    rank = F.struct(F.col("timestamp").isNull(), -F.col("timestamp"), F.col("id") != F.col("new_id"), "id")
+    nodes = moved.groupBy("new_id").agg(F.min_by(F.struct(*NODE_COLUMNS[1:]), rank).alias("kept")).select(F.col("new_id").alias("id"), "kept.*")
+    renamed = moved.where("id <> new_id")
+    edges = store.edges
+    for end in ("src", "dst"):
+        edges = edges.join(renamed.select(F.col("id").alias(end), F.col("new_id").alias(f"new_{end}")), end, "left")
+    ends = [F.coalesce(f"new_{end}", end).alias(f"to_{end}") for end in ("src", "dst")]
+    first = F.struct(F.col("new_src").isNotNull() | F.col("new_dst").isNotNull(), "src", "dst")
+    return Store(nodes, edges.groupBy(*ends).agg(F.min_by("type", first).alias("type")).select(
+        F.col("to_src").alias("src"), F.col("to_dst").alias("dst"), "type"))
+
+
 # -------------------------------------------------------------- lookups
 
 def lookup_dependencies(store: Store, ip: str | None = None, direction: str = "out") -> DataFrame:

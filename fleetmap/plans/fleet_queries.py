@@ -5,13 +5,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmap.functions import columns as C
 from fleetmap.operators import fleet as FL
 from fleetmap.operators.agents import agent_links, stated_server_sides, valid_agent_records
 from fleetmap.operators.as_of import server_side_as_of_line
+from fleetmap.operators.firewall import checked_sockets, firewall_rules
 from fleetmap.operators.history import client_server_labels, dependency_validity_periods
 from fleetmap.operators.ingest import parse_lines
 from fleetmap.plans import common
 from fleetmap.plans.sql_fragments import LINKS_CTE, NUMERIC_SWAP, PARSED_CTE, RUN_LABELS_CTE, VALID_RECORDS_CTE
+from fleetmap.session import new_work_dir
 
 COMBINED_DEPENDENCY_GRAPH_SQL = f"""
 WITH {LINKS_CTE}, {VALID_RECORDS_CTE},
@@ -126,6 +129,39 @@ FROM ends e JOIN stated s USING (ip, port) WHERE observed_at <= received_at
 QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY observed_at DESC, record_id DESC) = 1"""
 
 
+UNUSED_SERVICES_SQL = f"""
+WITH {PARSED_CTE}, {VALID_RECORDS_CTE},
+sockets AS (
+  SELECT regexp_replace(ip_1, '^::ffff:', '', 'i') AS ip_1, port_1, regexp_replace(ip_2, '^::ffff:', '', 'i') AS ip_2, port_2
+  FROM (SELECT ip_1, port_1, ip_2, port_2 FROM parsed UNION SELECT ip_1, port_1, ip_2, port_2 FROM valid)
+),
+listening AS (
+  SELECT regexp_replace(trim(ip_1), '^::ffff:', '', 'i') AS address, trim(port_1) AS port, nullif(trim(process), '') AS process, observed_at
+  FROM conn_records WHERE state = 'LISTEN'
+)
+SELECT address, port, coalesce(list(DISTINCT process ORDER BY process) FILTER (WHERE process IS NOT NULL), []) AS processes, max(observed_at) AS last_seen
+FROM listening l
+WHERE address NOT IN ('', '0.0.0.0', '::', '*', '::1') AND address NOT LIKE '127.%' AND port <> ''
+  AND NOT EXISTS (SELECT 1 FROM sockets s WHERE s.ip_1 <> s.ip_2 AND ((s.ip_1 = l.address AND s.port_1 = l.port) OR (s.ip_2 = l.address AND s.port_2 = l.port)))
+GROUP BY address, port"""
+
+
+def unused_services_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Services that listen although no other machine uses them: candidates for switching off."""
+    agents = common.agent_records(spark, tables_dir)
+    ends = ["ip_1", "port_1", "ip_2", "port_2"]
+    sockets = parse_lines(common.lines(spark, tables_dir)).select(ends).unionByName(valid_agent_records(agents).select(ends))
+    return FL.unused_services(agents, sockets)
+
+
+def firewall_rules_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow rules for a firewall; lines that give no rule are written apart, with the reason."""
+    sockets = checked_sockets(parse_lines(common.lines(spark, tables_dir), keep=("line_id", "run_id")))
+    left_out = sockets.where("reason is not null").select("line_id", "run_id", *C.RECORD_FIELDS, "reason").dropDuplicates(["line_id"])
+    left_out.write.parquet(new_work_dir(spark, "lines-without-rule"))
+    return firewall_rules(sockets)
+
+
 def server_side_as_of_line_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines oriented by what agents had last said about one of their ends, which helps hosts without the agent too."""
     lines = parse_lines(common.lines(spark, tables_dir), keep=("line_id", "received_at"))

@@ -20,8 +20,9 @@ from fleetmap.operators.links import edge_labels, service_links
 from fleetmap.operators.store import (
     SnapshotStore,
     Store,
-    refresh_store,
+    migrate_positional_ids,
     newest_snapshots,
+    refresh_store,
     run_edge_keys,
     run_vertex_keys,
     snapshots_for_runs,
@@ -80,7 +81,7 @@ def dependency_graph_job(spark: SparkSession, lines: DataFrame, out_dir: str | N
     return write_graph_files(graph, out_dir, single_file, seed, records, audits)
 
 
-def text_logs_job(spark: SparkSession, path: str, out_dir: str, port_order: str = "lexical", single_file: bool = False,
+def text_logs_job(spark: SparkSession, path: str | list[str], out_dir: str, port_order: str = "lexical", single_file: bool = False,
                   audits: bool = False, run_in_path: str = RUN_IN_PATH) -> DataFrame:
     """Plain-text logs of many runs -> their records and the graph files of the whole log.
 
@@ -228,6 +229,15 @@ def replay_store_history_job(spark: SparkSession, lines: DataFrame, collect_runs
     return Replay(final, snapshots, staged, runs)
 
 
+def migrate_store_job(spark: SparkSession, store: Store, out_dir: str) -> Store:
+    """Write a stored graph as it is and, as the next snapshot, with ids of key form in
+    place of positional ones; returns the latter."""
+    snapshots = SnapshotStore(spark, out_dir)
+    done = snapshots.latest_seq()
+    before = snapshots.write(done + 1, 0, 0, store)
+    return snapshots.write(done + 2, 0, 0, migrate_positional_ids(before))
+
+
 def refresh_job(spark: SparkSession, lines: DataFrame, collect_runs: DataFrame, initial: Store, work_dir: str,
                 run_id: int, retention_days: int = 30) -> Store:
     """Merge one more run into the newest stored graph under ``work_dir``.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetmap.operators import store as S
 from fleetmap.operators.graph import graph_from_labels, pair_labels, vertex_ids
 from fleetmap.plans import common
-from fleetmap.plans.jobs import Replay, refresh_with_run, replay_store_history_job, run_store_inputs
+from fleetmap.plans.jobs import Replay, migrate_store_job, refresh_with_run, replay_store_history_job, run_store_inputs
 from fleetmap.plans.sql_fragments import FIRST_RUN_CTE, FIRST_RUN_STORE_INPUTS_CTE, FIRST_RUN_VERTICES_CTE
 from fleetmap.session import new_work_dir
 
@@ -54,6 +54,15 @@ SELECT DISTINCT * FROM (
   WHERE category IS NOT NULL AND ((suffix(id, '_s') AND category <> 'SOURCE') OR (suffix(id, '_d') AND category <> 'TARGET'))
 )"""
 
+MIGRATE_STORED_GRAPH_SQL = """
+WITH moved AS (
+  SELECT CASE WHEN regexp_full_match(id, '[0-9]+') AND ip <> '' AND category IN ('SOURCE', 'TARGET')
+              THEN ip || CASE category WHEN 'SOURCE' THEN '_s' ELSE '_d' END ELSE id END AS new_id, *
+  FROM store_nodes
+)
+SELECT new_id AS id, ip, category, lastupdatetime, timestamp FROM moved
+QUALIFY row_number() OVER (PARTITION BY new_id ORDER BY timestamp DESC NULLS LAST, id = new_id DESC, id) = 1"""
+
 RUN_DEPENDENCY_GRAPH_SQL = f"""
 WITH {FIRST_RUN_VERTICES_CTE}
 SELECT src, src_key, dst, dst_key, label, conn_count FROM edges"""
@@ -334,3 +343,7 @@ def stale_stored_edges_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored edges kept only because both ends are still seen."""
     return stale_edges(replay(spark, tables_dir))
 
+
+def migrate_stored_graph_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored nodes after moving positional ids to ids of key form, in a new snapshot."""
+    return migrate_store_job(spark, common.store(spark, tables_dir), new_work_dir(spark, "migrated-store")).nodes

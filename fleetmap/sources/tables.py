@@ -78,7 +78,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def scan_log(spark: SparkSession, path: str) -> DataFrame:
+def scan_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read plain-text connection logs as one ``value`` row per line.
 
     Accepts files, folders and globs. A line ends at LF, CR or CRLF.
@@ -91,7 +91,7 @@ def scan_log(spark: SparkSession, path: str) -> DataFrame:
 RUN_IN_PATH = r".*(?<![0-9])([0-9]{4}/?[0-9]{2}/?[0-9]{2}[^0-9]*[0-9]{6})(?![0-9])"
 
 
-def scan_run_logs(spark: SparkSession, path: str, run_in_path: str = RUN_IN_PATH) -> DataFrame:
+def scan_run_logs(spark: SparkSession, path: str | list[str], run_in_path: str = RUN_IN_PATH) -> DataFrame:
     """Plain-text logs as (run_id, value) rows. The run is the digits in what the first
     group of ``run_in_path`` matches of the file's path; null if it doesn't match."""
     run = F.regexp_replace(F.regexp_extract(F.col("_metadata.file_path"), run_in_path, 1), "[^0-9]", "")

@@ -11,17 +11,17 @@ started; only on-time lines feed a run's refresh.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetmap.functions import columns as C
 from fleetmap.operators.history import ON_TIME_HOURS, run_order, with_run_times
-from fleetmap.operators.ingest import orient_connections, parse_lines
+from fleetmap.operators.ingest import drop_self_loops, orient_connections, parse_lines
 from fleetmap.operators.links import edge_labels
 from fleetmap.operators.store import Store, snapshots_for_runs
 from fleetmap.plans import common
 from fleetmap.plans.jobs import replay_runs
-from fleetmap.plans.sql_fragments import LINE_REGEX
+from fleetmap.plans.sql_fragments import LINE_REGEX, RUN_LABELS_CTE
 from fleetmap.session import new_work_dir
 from fleetmap.sources.tables import CONN_LINES_SCHEMA, read_or_empty
 
@@ -109,6 +109,64 @@ def stream_new_dependencies(spark: SparkSession, lines_path: str, collect_runs:
     return sightings, read_or_empty(spark, f"{root}/alerts", alert_schema)
 
 
+# ------------------------------------------------------- vanished pairs
+
+def stream_vanished_dependencies(spark: SparkSession, lines_path: str, collect_runs: DataFrame, work_dir: str, unseen_runs: int = 3,
+                                 on_time_hours: int = ON_TIME_HOURS, flush: bool = False,
+                                 files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Alerts on dependencies that ``unseen_runs`` complete runs in a row have not shown:
+    ip_s, ip_d, last_run_id (the last run that had it) and alert_run_id.
+
+    The stream stages the pairs of on-time lines by run. A run closes when the newest line
+    is past its on-time limit, in the order of their start (a run that still goes on holds
+    back those after it); ``flush`` closes all complete runs. Each call reads the pairs of newly closed
+    runs and the last sightings carried over, writes the alerts that fall due in these runs,
+    and carries over what may still vanish. A call that stopped midway is done again
+    under the same name, so no alert is lost or given twice.
+    """
+    root = work_dir.rstrip("/")
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        batch.agg(F.max("received_at").alias("newest")).write.mode("overwrite").parquet(f"{root}/clock/batch={batch_id}")
+        parsed = parse_lines(batch.where("on_time"), keep=("run_id",))
+        pairs = drop_self_loops(orient_connections(parsed, keep=("run_id",))).select("run_id", "ip_s", "ip_d").distinct()
+        pairs.write.mode("overwrite").partitionBy("run_id").parquet(f"{root}/pairs/batch={batch_id}")
+        batch.unpersist()
+
+    timed = with_run_times(line_stream(spark, lines_path, files_per_trigger), collect_runs, on_time_hours)
+    _run_to_end(timed.writeStream.foreachBatch(stage), f"{root}/checkpoint")
+
+    newest = read_or_empty(spark, f"{root}/clock", "newest timestamp, batch bigint").agg(F.max("newest")).first()[0]
+    going_on = collect_runs.where("status = 'running'").agg(F.min("started_at")).first()[0]
+    order = run_order(collect_runs)
+    limit = F.col("started_at") + F.expr(f"INTERVAL {int(on_time_hours)} HOURS")
+    still_open = F.lit(False) if flush else F.coalesce((F.lit(newest) <= limit) | (F.lit(going_on) < F.col("started_at")), F.lit(newest is None))
+    first_open = order.where(still_open).agg(F.min("seq")).first()[0]
+    closed = order.count() if first_open is None else first_open - 1
+    done = read_or_empty(spark, f"{root}/steps", "closed bigint").agg(F.max("closed")).first()[0] or 0
+
+    alert_schema = "ip_s string, ip_d string, last_run_id bigint, alert_run_id bigint, after bigint"
+    if closed > done:
+        fresh = order.where(F.col("seq").between(done + 1, closed))
+        # Run ids are run metadata, one per run; named here, they pick the folders to read.
+        ids = [r["run_id"] for r in fresh.select("run_id").collect()]
+        pairs = read_or_empty(spark, f"{root}/pairs", "ip_s string, ip_d string, run_id bigint, batch bigint").where(F.col("run_id").isin(ids))
+        earlier = read_or_empty(spark, f"{root}/last_seen", "ip_s string, ip_d string, seq bigint, upto bigint").where(F.col("upto") == done)
+        seen = pairs.join(fresh, "run_id").select("ip_s", "ip_d", "seq").distinct().unionByName(earlier.select("ip_s", "ip_d", "seq"))
+        # At most one row per run for each pair.
+        seen = seen.withColumn("next", F.lead("seq").over(Window.partitionBy("ip_s", "ip_d").orderBy("seq"))) \
+            .withColumn("due", F.col("seq") + unseen_runs)
+        last, due = [order.select(F.col("seq").alias(at), F.col("run_id").alias(name)) for at, name in (("seq", "last_run_id"), ("due", "alert_run_id"))]
+        vanished = seen.where((F.col("due") <= closed) & (F.col("next").isNull() | (F.col("next") > F.col("due"))))
+        vanished.join(last, "seq").join(due, "due").select("ip_s", "ip_d", "last_run_id", "alert_run_id") \
+            .write.mode("overwrite").parquet(f"{root}/alerts/after={done}")
+        seen.where(F.col("next").isNull() & (F.col("due") > closed)).select("ip_s", "ip_d", "seq") \
+            .write.mode("overwrite").parquet(f"{root}/last_seen/upto={closed}")
+        spark.createDataFrame([(closed,)], "closed bigint").write.mode("append").parquet(f"{root}/steps")
+    return read_or_empty(spark, f"{root}/alerts", alert_schema).drop("after")
+
+
 # --------------------------------------------------------- store refresh
 
 def stream_store_refresh(spark: SparkSession, lines_path: str, collect_runs: DataFrame, initial: Store,
@@ -186,6 +244,12 @@ def stream_new_dependencies_query(spark: SparkSession, tables_dir: str) -> DataF
     return sightings
 
 
+def stream_vanished_dependencies_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dependencies that three complete runs in a row have not shown, from a stream of lines."""
+    return stream_vanished_dependencies(spark, _lines_path(tables_dir), common.runs(spark, tables_dir),
+                                        new_work_dir(spark, "stream-vanished"), flush=True)
+
+
 def stream_store_refresh_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored nodes after streaming every complete run's on-time lines."""
     final, _ = stream_store_refresh(spark, _lines_path(tables_dir), common.runs(spark, tables_dir),
@@ -231,3 +295,12 @@ oriented AS (
 SELECT ip_s, ip_d, run_id AS first_run_id, received_at AS first_received_at FROM oriented
 WHERE ip_s <> ip_d
 QUALIFY row_number() OVER (PARTITION BY ip_s, ip_d ORDER BY started_at, run_id, received_at) = 1"""
+
+STREAM_VANISHED_DEPENDENCIES_SQL = f"""
+WITH {RUN_LABELS_CTE.replace("FROM conn_lines", "FROM conn_lines JOIN collect_runs USING (run_id) WHERE received_at <= started_at + INTERVAL 24 HOURS")},
+seen AS (
+  SELECT ip_s, ip_d, run_id, seq, lead(seq) OVER (PARTITION BY ip_s, ip_d ORDER BY seq) AS next
+  FROM run_labels JOIN complete_runs USING (run_id)
+)
+SELECT ip_s, ip_d, s.run_id AS last_run_id, c.run_id AS alert_run_id
+FROM seen s JOIN complete_runs c ON c.seq = s.seq + 3 WHERE next IS NULL OR next > s.seq + 3"""

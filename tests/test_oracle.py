@@ -8,6 +8,7 @@ from fleetmap.plans import graph_queries as G
 from fleetmap.plans import line_queries as L
 from fleetmap.plans import run_queries as R
 from fleetmap.plans import store_queries as S
+from fleetmap.streaming import stream_queries as ST
 
 CASES = [
     (FQ.combined_dependency_graph_query, FQ.COMBINED_DEPENDENCY_GRAPH_SQL),
@@ -15,6 +16,9 @@ CASES = [
     (FQ.host_dependency_map_query, FQ.HOST_DEPENDENCY_MAP_SQL),
     (FQ.process_dependencies_query, FQ.PROCESS_DEPENDENCIES_SQL),
     (FQ.server_side_as_of_line_query, FQ.SERVER_SIDE_AS_OF_LINE_SQL),
+    (FQ.unused_services_query, FQ.UNUSED_SERVICES_SQL),
+    (S.migrate_stored_graph_query, S.MIGRATE_STORED_GRAPH_SQL),
+    (ST.stream_vanished_dependencies_query, ST.STREAM_VANISHED_DEPENDENCIES_SQL),
     (R.sorted_vertices_query, R.SORTED_VERTICES_SQL),
     (R.rebuild_late_runs_query, R.REBUILD_LATE_RUNS_SQL),
     (FQ.line_server_labels_query, FQ.LINE_SERVER_LABELS_SQL),
