@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from fleetmap.operators.components import component_of_nodes
 from fleetmap.operators.numbering import dense_number
-from fleetmap.session import ensure_checkpoint_dir
+from fleetmap.session import written
 
-# Moves end when two rounds in a row gain nothing, at the latest after so many rounds.
-# Whatever they leave undone, the next, smaller graph goes on with.
-MOST_ROUNDS = 30
-LEAST_GAIN = 1e-4
+# Modularity that a round of moves must gain to count. Moves end after two rounds in a row
+# that gain less; what they leave undone, the next, smaller graph goes on with.
+LEAST_GAIN = 5e-3
 
 
 # -------------------------------------------------------- similar servers
@@ -27,7 +26,6 @@ def similar_pairs(sets: DataFrame, share: tuple[int, int] = (4, 5)) -> DataFrame
     only if their sizes allow it. Of owners with equal sets, only one should be passed.
     """
     num, den = share
-    ensure_checkpoint_dir(sets.sparkSession)
     sizes = sets.groupBy("owner").agg(F.count(F.lit(1)).alias("size"))
     common = sets.groupBy("item").agg(F.count(F.lit(1)).alias("owners"))
     placed = dense_number(sets.join(common, "item"), ["owners", "item"], by=("owner",), name="place").join(sizes, "owner")
@@ -51,13 +49,12 @@ def similar_servers(edges: DataFrame) -> DataFrame:
     Servers with equal sets of clients are found by two sums of hashes and go on as one,
     so that a large cluster isn't compared pair by pair.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    sets = edges.where("a <> b").select(F.col("b").alias("owner"), F.col("a").alias("item")).distinct().checkpoint()
+    sets = edges.where("a <> b").select(F.col("b").alias("owner"), F.col("a").alias("item")).distinct().transform(written)
     hashes = [F.sum(F.xxhash64(F.lit(seed), "item").cast("decimal(38,0)")).alias(f"hash_{seed}") for seed in (1, 2)]
-    prints = sets.groupBy("owner").agg(F.count(F.lit(1)).alias("clients"), *hashes).checkpoint()
+    prints = sets.groupBy("owner").agg(F.count(F.lit(1)).alias("clients"), *hashes).transform(written)
     equal = ["clients", "hash_1", "hash_2"]
     first = prints.groupBy(*equal).agg(F.min("owner").alias("first"))
-    owners = prints.join(first, equal).select("owner", "first", "clients").checkpoint()
+    owners = prints.join(first, equal).select("owner", "first", "clients").transform(written)
     pairs = similar_pairs(sets.join(owners.where("owner = first").select("owner"), "owner", "left_semi"))
     groups = component_of_nodes(pairs).select(F.col("node").alias("first"), "component")
     named = owners.join(groups, "first", "left").withColumn("server_group", F.coalesce("component", "first"))
@@ -86,18 +83,19 @@ def modularity(links: DataFrame, groups: DataFrame) -> float:
     return float(inside or 0) / total - float(held.agg(F.sum(F.pow(F.col("held") / total, 2))).first()[0] or 0)
 
 
-def _regroup(links: DataFrame, total: float) -> DataFrame:
-    """Move units between groups while the modularity grows: (unit, target).
+def _regroup(links: DataFrame, total: float) -> DataFrame | None:
+    """Move units between groups while the modularity grows: (unit, target), or nothing
+    if no moves gain enough.
 
     ``links`` are rows (u, v, weight) in both directions, with u = v for what a unit
     holds inside. Half of the units, drawn anew each round, may move at a time, since two
     neighbours that swap their groups at once would gain nothing.
     """
     degree = links.groupBy(F.col("u").alias("unit")).agg(F.sum("weight").alias("degree"))
-    state = degree.withColumn("target", F.col("unit")).checkpoint()
+    state = degree.withColumn("target", F.col("unit")).transform(written)
     outward = links.where("u <> v")
-    best_score, best, idle = None, state, 0
-    for number in range(MOST_ROUNDS):
+    best_score, best, idle, number = modularity(links, state), None, 0, 0
+    while idle < 2:
         sums = state.groupBy("target").agg(F.sum("degree").alias("held"))
         near = (outward.join(state.select(F.col("unit").alias("v"), "target"), "v").groupBy(F.col("u").alias("unit"), "target")
                 .agg(F.sum("weight").alias("shared")))
@@ -110,15 +108,14 @@ def _regroup(links: DataFrame, total: float) -> DataFrame:
         chosen = options.groupBy("unit", "degree", "current").agg(
             F.max(F.struct(gain.alias("gain"), stays.alias("stays"), "target")).alias("best"))
         may_move = F.xxhash64(F.lit(number), "unit") % 2 == 0
-        state = chosen.select("unit", "degree", F.when(may_move, F.col("best.target")).otherwise(F.col("current")).alias("target")).checkpoint()
+        state = chosen.select("unit", "degree", F.when(may_move, F.col("best.target")).otherwise(F.col("current")).alias("target")).transform(written)
         score = modularity(links, state)
-        if best_score is None or score > best_score + LEAST_GAIN:
+        if score > best_score + LEAST_GAIN:
             best_score, best, idle = score, state, 0
         else:
             idle += 1
-            if idle == 2:
-                break
-    return best.select("unit", "target")
+        number += 1
+    return best and best.select("unit", "target")
 
 
 def move_groups(edges: DataFrame) -> DataFrame:
@@ -129,18 +126,13 @@ def move_groups(edges: DataFrame) -> DataFrame:
     most, beyond what the group's size explains. The groups then become the units of a
     smaller graph, until no merging helps. A group never spans two islands of the graph.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    links = _both_ways(edges).checkpoint()
-    groups = links.select(F.col("u").alias("address"), F.col("u").alias("unit")).distinct().checkpoint()
-    total, units = links.agg(F.sum("weight")).first()[0], groups.count()
-    while units:
-        targets = _regroup(links, total)
-        groups = groups.join(targets, "unit").select("address", F.col("target").alias("unit")).checkpoint()
+    links = _both_ways(edges).transform(written)
+    groups = links.select(F.col("u").alias("address"), F.col("u").alias("unit")).distinct().transform(written)
+    total = links.agg(F.sum("weight")).first()[0]
+    while total and (targets := _regroup(links, total)) is not None:
+        groups = groups.join(targets, "unit").select("address", F.col("target").alias("unit")).transform(written)
         links = (links.join(targets.select(F.col("unit").alias("u"), F.col("target").alias("to_u")), "u")
                  .join(targets.select(F.col("unit").alias("v"), F.col("target").alias("to_v")), "v")
-                 .groupBy(F.col("to_u").alias("u"), F.col("to_v").alias("v")).agg(F.sum("weight").alias("weight")).checkpoint())
-        before, units = units, groups.select("unit").distinct().count()
-        if units == before:
-            break
+                 .groupBy(F.col("to_u").alias("u"), F.col("to_v").alias("v")).agg(F.sum("weight").alias("weight")).transform(written))
     named = groups.groupBy("unit").agg(F.min("address").alias("move_group"), F.count(F.lit(1)).alias("members"))
     return groups.join(named, "unit").select("address", "move_group", "members")

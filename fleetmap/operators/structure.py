@@ -2,7 +2,7 @@
 
 Edges are rows (a, b) of two different addresses. All algorithms go in rounds of joins
 and aggregations that combine before they shuffle, so an address with very many
-neighbours never meets them in one task. Each round is checkpointed, and the driver
+neighbours never meets them in one task. Each round is written down, and the driver
 reads one number of it. The number of rounds follows the graph's depth, not its size.
 """
 
@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from fleetmap.operators.algorithms import CHECKPOINT_EVERY, forward_levels
 from fleetmap.operators.components import component_of_nodes
-from fleetmap.session import ensure_checkpoint_dir
+from fleetmap.session import written
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(edges.sparkSession)
-    return edges.where("a <> b").select("a", "b").distinct().checkpoint()
+    return edges.where("a <> b").select("a", "b").distinct().transform(written)
 
 
 def _neighbours(edges: DataFrame) -> DataFrame:
@@ -37,13 +36,13 @@ def _spread(values: DataFrame, edges: DataFrame, best: Callable[[str], Column],
             passed: Callable[[Column], Column] = lambda value: value) -> DataFrame:
     """Let ``values`` (address, value) move from a to b along the edges until nobody
     receives a better one. Only addresses whose value changed send it on."""
-    state = values.select("address", "value", F.lit(True).alias("changed")).checkpoint()
+    state = values.select("address", "value", F.lit(True).alias("changed")).transform(written)
     while not state.where("changed").isEmpty():
         news = state.where("changed").select(F.col("address").alias("a"), passed(F.col("value")).alias("sent"))
         received = edges.join(news, "a").groupBy(F.col("b").alias("address")).agg(best("sent").alias("sent"))
         value = better("value", "sent")
         state = state.join(received, "address", "left").select(
-            "address", value.alias("value"), (value != F.col("value")).alias("changed")).checkpoint()
+            "address", value.alias("value"), (value != F.col("value")).alias("changed")).transform(written)
     return state.select("address", "value")
 
 
@@ -55,7 +54,7 @@ def _without_loose_ends(edges: DataFrame) -> DataFrame:
     left = edges.count()
     while left:
         edges = (edges.join(edges.select(F.col("b").alias("a")).distinct(), "a", "left_semi")
-                 .join(edges.select(F.col("a").alias("b")).distinct(), "b", "left_semi").select("a", "b").checkpoint())
+                 .join(edges.select(F.col("a").alias("b")).distinct(), "b", "left_semi").select("a", "b").transform(written))
         before, left = left, edges.count()
         if left == before:
             break
@@ -79,11 +78,11 @@ def circular_dependencies(edges: DataFrame) -> DataFrame:
                  .join(colours.select(F.col("address").alias("b"), F.col("value").alias("colour")), ["b", "colour"]))
         back = inner.select(F.col("b").alias("a"), F.col("a").alias("b"))
         circle = (forward_levels(back, colours.where("address = value")).join(colours, "address")
-                  .select("address", F.col("value").alias("circle")).checkpoint())
+                  .select("address", F.col("value").alias("circle")).transform(written))
         found.append(circle)
         for end in ("a", "b"):
             inner = inner.join(circle.select(F.col("address").alias(end)), end, "left_anti")
-        left = _without_loose_ends(inner.select("a", "b").checkpoint())
+        left = _without_loose_ends(inner.select("a", "b").transform(written))
     if not found:
         return edges.sparkSession.createDataFrame([], "address string, circle string, size bigint")
     members = reduce(DataFrame.unionByName, found)
@@ -96,12 +95,12 @@ def restart_order(edges: DataFrame) -> DataFrame:
     everything that it depends on. a depends on b. The members of a circle start together;
     ``circle`` is null for all other addresses."""
     edges = _distinct_edges(edges)
-    circles = circular_dependencies(edges).select("address", "circle").checkpoint()
-    units = _ends(edges).join(circles, "address", "left").withColumn("unit", F.coalesce("circle", "address")).checkpoint()
+    circles = circular_dependencies(edges).select("address", "circle").transform(written)
+    units = _ends(edges).join(circles, "address", "left").withColumn("unit", F.coalesce("circle", "address")).transform(written)
     # From what is depended on to what depends on it, so that steps move upwards.
     upwards = (edges.join(units.select(F.col("address").alias("a"), F.col("unit").alias("user")), "a")
                .join(units.select(F.col("address").alias("b"), F.col("unit").alias("used")), "b")
-               .where("user <> used").select(F.col("used").alias("a"), F.col("user").alias("b")).distinct().checkpoint())
+               .where("user <> used").select(F.col("used").alias("a"), F.col("user").alias("b")).distinct().transform(written))
     first = units.select(F.col("unit").alias("address"), F.lit(1).cast("bigint").alias("value")).distinct()
     steps = _spread(first, upwards, F.max, F.greatest, lambda step: step + 1)
     return units.join(steps.select(F.col("address").alias("unit"), F.col("value").alias("step")), "unit").select("address", "step", "circle")
@@ -119,7 +118,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """
     both = _neighbours(edges)
     state = both.groupBy("a").agg(F.count(F.lit(1)).alias("neighbours")).select(
-        "a", "neighbours", F.col("neighbours").alias("core"), F.lit(True).alias("changed")).checkpoint()
+        "a", "neighbours", F.col("neighbours").alias("core"), F.lit(True).alias("changed")).transform(written)
     downwards = Window.partitionBy("a").orderBy(F.desc("level"))
     while not state.where("changed").isEmpty():
         levels = (both.join(state.select(F.col("a").alias("b"), F.col("core").alias("other")), "b").join(state.select("a", "core"), "a")
@@ -127,7 +126,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
         reached = levels.withColumn("at_least", F.sum("n").over(downwards)).groupBy("a").agg(
             F.max(F.least("level", "at_least")).alias("supported"))
         state = state.join(reached, "a").select(
-            "a", "neighbours", F.col("supported").alias("core"), (F.col("supported") < F.col("core")).alias("changed")).checkpoint()
+            "a", "neighbours", F.col("supported").alias("core"), (F.col("supported") < F.col("core")).alias("changed")).transform(written)
     return state.select(F.col("a").alias("address"), "neighbours", "core")
 
 
@@ -135,16 +134,16 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
 def _spanning_trees(both: DataFrame, roots: DataFrame) -> DataFrame:
     """address, parent and depth in a breadth-first tree from the root of each island."""
-    tree = roots.select("address", F.lit(None).cast("string").alias("parent"), F.lit(0).alias("depth")).checkpoint()
+    tree = roots.select("address", F.lit(None).cast("string").alias("parent"), F.lit(0).alias("depth")).transform(written)
     newest, depth = tree, 0
     while not newest.isEmpty():
         depth += 1
         newest = (both.join(newest.select(F.col("address").alias("a")), "a").groupBy(F.col("b").alias("address")).agg(F.min("a").alias("parent"))
-                  .join(tree.select("address"), "address", "left_anti").withColumn("depth", F.lit(depth)).checkpoint())
+                  .join(tree.select("address"), "address", "left_anti").withColumn("depth", F.lit(depth)).transform(written))
         tree = tree.unionByName(newest)
         if depth % CHECKPOINT_EVERY == 0:
-            tree = tree.checkpoint()
-    return tree.checkpoint()
+            tree = tree.transform(written)
+    return tree.transform(written)
 
 
 def _detours(both: DataFrame, tree: DataFrame) -> DataFrame:
@@ -159,7 +158,7 @@ def _detours(both: DataFrame, tree: DataFrame) -> DataFrame:
     beside = (both.join(low, F.col("a") == F.col("low_address")).join(high, F.col("b") == F.col("high_address"))
               .where("not (low_parent <=> b or high_parent <=> a)")
               .where("low_depth > high_depth or (low_depth = high_depth and a < b)")
-              .select("a", "b", "low_parent", (F.col("low_depth") > F.col("high_depth")).alias("uneven")).checkpoint())
+              .select("a", "b", "low_parent", (F.col("low_depth") > F.col("high_depth")).alias("uneven")).transform(written))
     # The ends of an edge are at most one level apart.
     rings = [beside.where("uneven").select("a", F.col("low_parent").alias("b"))]
     pairs = beside.select(F.when(F.col("uneven"), F.col("low_parent")).otherwise(F.col("a")).alias("a"), "b")
@@ -167,27 +166,27 @@ def _detours(both: DataFrame, tree: DataFrame) -> DataFrame:
     while True:
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         pairs = (pairs.join(up.select(F.col("address").alias("a"), F.col("parent").alias("above_a")), "a")
-                 .join(up.select(F.col("address").alias("b"), F.col("parent").alias("above_b")), "b").checkpoint())
+                 .join(up.select(F.col("address").alias("b"), F.col("parent").alias("above_b")), "b").transform(written))
         if pairs.isEmpty():
             return reduce(DataFrame.unionByName, rings).distinct()
         apart = pairs.where("above_a <> above_b")
         rings += [pairs.where("above_a = above_b").select("a", "b"),
                   apart.select(F.inline(F.array(F.struct("a", F.col("above_a").alias("b")), F.struct(F.col("b").alias("a"), F.col("above_b").alias("b")))))]
         if len(rings) > 2 * CHECKPOINT_EVERY:
-            rings = [reduce(DataFrame.unionByName, rings).distinct().checkpoint()]
+            rings = [reduce(DataFrame.unionByName, rings).distinct().transform(written)]
         pairs = apart.select(F.col("above_a").alias("a"), F.col("above_b").alias("b"))
 
 
 def _branch_sizes(tree: DataFrame) -> DataFrame:
     """address and members: how many addresses hang on it in the tree, itself included."""
     up = tree.where("parent is not null").select("address", "parent")
-    level = tree.select("address", F.lit(1).cast("bigint").alias("members")).checkpoint()
+    level = tree.select("address", F.lit(1).cast("bigint").alias("members")).transform(written)
     sizes, rounds = level, 0
     while not level.isEmpty():
-        level = level.join(up, "address").groupBy(F.col("parent").alias("address")).agg(F.sum("members").alias("members")).checkpoint()
+        level = level.join(up, "address").groupBy(F.col("parent").alias("address")).agg(F.sum("members").alias("members")).transform(written)
         sizes, rounds = sizes.unionByName(level), rounds + 1
         if rounds % CHECKPOINT_EVERY == 0:
-            sizes = sizes.groupBy("address").agg(F.sum("members").alias("members")).checkpoint()
+            sizes = sizes.groupBy("address").agg(F.sum("members").alias("members")).transform(written)
     return sizes.groupBy("address").agg(F.sum("members").alias("members"))
 
 
@@ -200,11 +199,11 @@ def cut_points(edges: DataFrame) -> DataFrame:
     of the tree's branches behind it; the part above holds the rest of the island.
     """
     both = _neighbours(edges)
-    islands = component_of_nodes(both).select(F.col("node").alias("address"), "component").checkpoint()
+    islands = component_of_nodes(both).select(F.col("node").alias("address"), "component").transform(written)
     tree = _spanning_trees(both, islands.where("address = component"))
     rings = component_of_nodes(_detours(both, tree)).select(F.col("node").alias("address"), F.col("component").alias("ring"))
     placed = (tree.join(rings, "address", "left").join(_branch_sizes(tree), "address")
-              .select("address", "parent", "members", F.when(F.col("parent").isNotNull(), F.coalesce("ring", "address")).alias("ring")).checkpoint())
+              .select("address", "parent", "members", F.when(F.col("parent").isNotNull(), F.coalesce("ring", "address")).alias("ring")).transform(written))
     own = placed.select(F.col("address").alias("parent"), F.col("ring").alias("own_ring"))
     below = (placed.where("parent is not null").groupBy("parent", "ring").agg(F.sum("members").alias("members"))
              .join(own, "parent").where("not ring <=> own_ring")

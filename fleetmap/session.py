@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "fleetmap", master: str | None = None,
@@ -71,6 +71,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame) -> DataFrame:
+    """The rows as a table under the checkpoint folder. Like a checkpoint this ends the
+    lineage. It also drops what the optimizer has inferred about the columns, which in loops that
+    rename columns multiplies from round to round."""
+    path = new_work_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The configured number of shuffle partitions (at least 1)."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
