@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetmap.functions import columns as C
 from fleetmap.operators.fleet import plain_address
-from fleetmap.session import ensure_checkpoint_dir
+from fleetmap.session import written
 
 _LOOPBACK_NETWORK = 127
 
@@ -33,12 +33,13 @@ def _dotted(number: Column) -> Column:
 def checked_sockets(records: DataFrame) -> DataFrame:
     """Parsed records with both ends as numbers (address_1, number_1, address_2, number_2)
     and ``reason``: why no rule can come from the record, or null."""
-    ends = {f"address_{n}": _address_number(plain_address(f"ip_{n}")) for n in (1, 2)} | {f"number_{n}": _port_number(f"port_{n}") for n in (1, 2)}
+    # Out of a generator, so that the filters after it don't work the numbers out again.
+    ends = [_address_number(plain_address(f"ip_{n}")).alias(f"address_{n}") for n in (1, 2)] + [_port_number(f"port_{n}").alias(f"number_{n}") for n in (1, 2)]
     first, second = F.col("address_1"), F.col("address_2")
     loopback = [F.shiftright(a, 24) == _LOOPBACK_NETWORK for a in (first, second)]
     reason = (F.when(first.isNull() | second.isNull(), "no IPv4 address").when(F.col("number_1").isNull() | F.col("number_2").isNull(), "no port number")
               .when(first == second, "same address").when(loopback[0] | loopback[1], "loopback"))
-    return records.withColumns(ends).withColumn("reason", reason)
+    return records.select("*", F.inline(F.array(F.struct(*ends)))).withColumn("reason", reason)
 
 
 def firewall_rules(sockets: DataFrame) -> DataFrame:
@@ -49,10 +50,9 @@ def firewall_rules(sockets: DataFrame) -> DataFrame:
     if equal, the one with the smaller port, and both if these are equal too. Two blocks
     that fill the next larger one become that block, size by size, as long as any do.
     """
-    ensure_checkpoint_dir(sockets.sparkSession)
     ends = [F.struct(F.col(f"address_{n}").alias("ip"), F.col(f"number_{n}").alias("port")) for n in (1, 2)]
     both_ways = F.inline(F.array(F.struct(ends[0].alias("end"), ends[1].alias("other")), F.struct(ends[1].alias("end"), ends[0].alias("other"))))
-    joined = sockets.where("reason is null").select(both_ways).distinct().checkpoint()
+    joined = sockets.where("reason is null").select(both_ways).distinct().transform(written)
     uses = joined.groupBy("end").agg(F.count(F.lit(1)).alias("uses"))
     used = (joined.join(uses, "end").join(uses.select(F.col("end").alias("other"), F.col("uses").alias("other_uses")), "other")
             .where("uses > other_uses or (uses = other_uses and end.port <= other.port)"))
@@ -60,7 +60,7 @@ def firewall_rules(sockets: DataFrame) -> DataFrame:
     rules, free_bits = [], 0
     while True:
         merged = (blocks.groupBy("ip", "port", F.shiftright("net", 1).alias("wider")).agg(F.count(F.lit(1)).alias("halves"), F.min("net").alias("net"))
-                  .withColumn("free_bits", F.lit(free_bits)).checkpoint())
+                  .withColumn("free_bits", F.lit(free_bits)).transform(written))
         rules.append(merged.where("halves = 1").select("ip", "port", "net", "free_bits"))
         blocks, free_bits = merged.where("halves = 2").select("ip", "port", F.col("wider").alias("net")), free_bits + 1
         if blocks.isEmpty():
