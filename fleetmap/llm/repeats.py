@@ -8,6 +8,10 @@ Instead consecutive windows that share their minimiser (the smallest hash among
 the short word runs inside the window) travel together as one string, about
 three times the text in all, to the bucket of that minimiser. Equal windows have
 equal minimisers, so each bucket can count its windows by sorting them alone.
+
+Word runs that many texts share are chosen as minimisers only where a window has no
+other. So windows at the edge of a common passage go where the words around it send
+them, and those inside it are the same strings in all texts, which travel once per block.
 """
 
 from __future__ import annotations
@@ -20,13 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmap.llm.words import Words, mix, split_words, text_blocks, window_hashes
-from fleetmap.session import shuffle_partitions
+from fleetmap.session import ensure_checkpoint_dir, shuffle_partitions
 
 SEED_WORDS = 4
 BUCKETS_PER_PARTITION = 8
-HOT_SAMPLE = 0.02
-HOT_SHARE = 0.02
-HOT_TEXTS = 8
+COMMON_SAMPLE = 0.02
+COMMON_TEXTS = 8
 
 _PACKED = pa.schema([("bucket", pa.int64()), ("strings", pa.binary()), ("sizes", pa.binary()),
                      ("places", pa.binary())])
@@ -49,14 +52,20 @@ def single_spaced(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return out, np.concatenate(([0], ends))[words.first]
 
 
-def minimisers(words: Words, hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def ranked_seeds(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """A value for each short word run. Common runs rank behind all others."""
+    seeds = window_hashes(hashes, SEED_WORDS)
+    return seeds >> np.uint64(1) | np.isin(seeds, common).astype(np.uint64) << np.uint64(63)
+
+
+def minimisers(words: Words, hashes: np.ndarray, window: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(first window, last window, minimiser) of each run of consecutive
     windows of one text that share their minimiser."""
     owner = words.owner()
     n = len(hashes) - window + 1
     if n <= 0:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
-    low = window_hashes(hashes, SEED_WORDS)
+    low = ranked_seeds(hashes, common)
     reach, have = window - SEED_WORDS + 1, 1
     while have * 2 <= reach:
         low = np.minimum(low[:-have], low[have:])
@@ -71,26 +80,39 @@ def minimisers(words: Words, hashes: np.ndarray, window: int) -> tuple[np.ndarra
     return first, stops, low[first]
 
 
-def hot_minimisers(texts: DataFrame, window: int) -> np.ndarray:
-    """Minimisers found in a large share of a sample of the texts. They only
-    decide how windows are routed, never which windows count. A text holds few
-    minimisers, so few can reach that share."""
+def common_seeds(texts: DataFrame, buckets: int) -> np.ndarray:
+    """Short word runs found in so many texts of a sample that one alone would fill a good
+    part of a bucket; at most twice as many as there are buckets. They only decide how
+    windows are routed, never which windows count."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in text_blocks(batch.column("text")):
                 words = split_words(data, offsets)
-                first, _, key = minimisers(words, words.hashes(), window)
-                pairs = np.unique(np.stack((words.owner()[first].astype(np.uint64), key)), axis=1)
-                yield pa.record_batch({"key": pa.array(pairs[1].view(np.int64))})
+                seeds = window_hashes(words.hashes(), SEED_WORDS)
+                owner = words.owner()
+                inside = np.flatnonzero(owner[:len(seeds)] == owner[SEED_WORDS - 1:])
+                order = inside[np.lexsort((seeds[inside], owner[inside]))]
+                new = np.ones(len(order), bool)
+                new[1:] = (seeds[order[1:]] != seeds[order[:-1]]) | (owner[order[1:]] != owner[order[:-1]])
+                yield pa.record_batch({"key": pa.array(seeds[order[new]].view(np.int64))})
 
-    sample = texts.select("text").sample(HOT_SAMPLE, seed=1)
-    counts = sample.mapInArrow(keys, "key long").groupBy("key").count()
-    least = max(HOT_TEXTS, int(HOT_SHARE * sample.count()))
+    counts = (texts.select("text").sample(COMMON_SAMPLE, seed=1).mapInArrow(keys, "key long")
+              .groupBy("key").count().where(F.col("count") >= COMMON_TEXTS).checkpoint())
+    least = (counts.agg(F.sum("count")).first()[0] or 0) / (2 * buckets)
     return np.array([r["key"] for r in counts.where(F.col("count") >= least).collect()], np.int64).view(np.uint64)
 
 
-def _pack(batches: Iterator[pa.RecordBatch], window: int, buckets: int, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _merged(places: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Places in text order, with those of one text that touch or overlap as one."""
+    ends = places["word"] + places["count"]
+    cut = np.flatnonzero((np.diff(owner) != 0) | (places["word"][1:] > ends[:-1])) + 1
+    out = places[np.concatenate(([0], cut))].copy()
+    out["count"] = ends[np.concatenate((cut - 1, [len(places) - 1]))] - out["word"]
+    return out
+
+
+def _pack(batches: Iterator[pa.RecordBatch], window: int, buckets: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Strings of windows by bucket. Equal strings of one block travel once, as
     a place without an id but with their number; their words are certain to
     repeat, so their spans go straight on, spread over all buckets."""
@@ -100,19 +122,10 @@ def _pack(batches: Iterator[pa.RecordBatch], window: int, buckets: int, hot: np.
         for row, data, offsets in text_blocks(batch.column("text")):
             data, offsets = single_spaced(data, offsets)
             words = split_words(data, offsets)
-            first, last, key = minimisers(words, words.hashes(), window)
+            first, last, key = minimisers(words, words.hashes(), window, common)
             if not len(first):
                 continue
             owner = words.owner()
-            if len(hot) and (common := np.isin(key, hot)).any():
-                # Windows around a very common passage go by their own hash, one by one.
-                sizes = (last - first + 1)[common]
-                ends = np.cumsum(sizes)
-                single = np.arange(ends[-1]) + np.repeat(first[common] - (ends - sizes), sizes)
-                own = window_hashes(words.hashes(), window)[single]
-                first = np.concatenate((first[~common], single))
-                last = np.concatenate((last[~common], single))
-                key = np.concatenate((key[~common], own))
             raw = data.tobytes()
             bucket = (mix(key) % np.uint64(buckets)).astype(np.int64)
             begins, stops = words.start[first].tolist(), words.end[last + window - 1].tolist()
@@ -129,7 +142,7 @@ def _pack(batches: Iterator[pa.RecordBatch], window: int, buckets: int, hot: np.
             again = times[which] > 1
             if again.any():
                 yield pa.record_batch([pa.array([int(bucket[np.flatnonzero(again)[0]])]), pa.array([None], pa.binary()),
-                                       pa.array([None], pa.binary()), pa.array([place[again].tobytes()])], schema=_PACKED)
+                                       pa.array([None], pa.binary()), pa.array([_merged(place[again], owner[first[again]]).tobytes()])], schema=_PACKED)
             place["word"][again] = -1
             order = lead[np.argsort(bucket[lead], kind="stable")]
             cuts = np.flatnonzero(np.diff(bucket[order])) + 1
@@ -262,8 +275,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text_col).alias("text_hash"),
                         F.col(text_col).alias("text"))
     buckets = BUCKETS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
-    hot = hot_minimisers(texts, window)
-    packed = texts.mapInArrow(lambda b: _pack(b, window, buckets, hot), "bucket long, strings binary, sizes binary, places binary")
+    ensure_checkpoint_dir(docs.sparkSession)
+    common = common_seeds(texts, buckets)
+    packed = texts.mapInArrow(lambda b: _pack(b, window, buckets, common), "bucket long, strings binary, sizes binary, places binary")
     spans = (packed.repartition("bucket").sortWithinPartitions("bucket")
              .mapInArrow(lambda b: _count(b, window), "id long, text_hash long, spans binary")
              .groupBy("id", "text_hash").agg(F.collect_list("spans").alias("spans")))

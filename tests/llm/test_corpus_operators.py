@@ -154,6 +154,21 @@ def test_repeated_passages_match_brute_force(spark):
     assert [found[i + 1]["kept"] for i in range(len(texts))] == without_repeats(texts, 10)
 
 
+def test_a_passage_in_a_hundredth_of_all_texts_stays_in_step(spark, monkeypatch):
+    """The same words go whether or not the passage's runs are known to be common."""
+    rng = random.Random(6)
+    passage = words(rng, 40)
+    texts = [f"{words(rng, 20)} {passage} {words(rng, 20)}" if i % 100 == 0 else words(rng, 30) for i in range(2000)]
+    expected = without_repeats(texts, 10)
+    for least in (2, 10 ** 6):
+        monkeypatch.setattr(repeats, "COMMON_TEXTS", least)
+        monkeypatch.setattr(repeats, "COMMON_SAMPLE", 0.5)
+        seeds = repeats.common_seeds(docs_of(spark, texts), 64)
+        assert (len(seeds) > 0) == (least == 2)
+        found = by_id(repeats.remove_repeated_passages(docs_of(spark, texts), window=10))
+        assert [found[i + 1]["kept"] for i in range(len(texts))] == expected
+
+
 def test_windows_with_equal_hashes_are_told_apart(monkeypatch):
     monkeypatch.setattr(repeats, "window_hashes", lambda h, n: np.zeros(max(0, len(h) - n + 1), np.uint64))
     data = b"a b c d e f a b c d "
