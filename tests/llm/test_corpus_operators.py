@@ -252,6 +252,16 @@ def test_unrelated_texts_with_a_common_passage_stay_apart(spark):
     assert found.where("kept").count() == 3000
 
 
+def test_copies_that_consist_of_common_passages_are_found(spark):
+    rng = random.Random(10)
+    passages = [words(rng, 160) for _ in range(4)]
+    copies = [edited(rng, p, 0.1) for p in passages for _ in range(2)]
+    others = [f"{p} {words(rng, 60)}" for p in passages for _ in range(1000)]
+    found = by_id(near_copies.near_copy_groups(docs_of(spark, copies + others)))
+    assert [found[i]["group_id"] for i in range(1, 9)] == [1, 1, 3, 3, 5, 5, 7, 7]
+    assert all(found[i]["kept"] for i in range(9, 4009))
+
+
 def edited(rng, text, share):
     """The text with this share of its words replaced."""
     out = text.split()
