@@ -114,18 +114,19 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
     Every address starts with its number of neighbours and lowers it to the greatest k for
     which k neighbours stand at k or more, until nothing changes. Neighbours are counted
-    by their value before they meet, so a hub sees as many rows as there are values.
+    by their value before they meet, so a hub sees as many rows as there are values. The
+    joins are merges: a broadcast would take all addresses through the driver in each round.
     """
     both = _neighbours(edges)
     state = both.groupBy("a").agg(F.count(F.lit(1)).alias("neighbours")).select(
         "a", "neighbours", F.col("neighbours").alias("core"), F.lit(True).alias("changed")).transform(written)
     downwards = Window.partitionBy("a").orderBy(F.desc("level"))
     while not state.where("changed").isEmpty():
-        levels = (both.join(state.select(F.col("a").alias("b"), F.col("core").alias("other")), "b").join(state.select("a", "core"), "a")
+        levels = (both.join(state.select(F.col("a").alias("b"), F.col("core").alias("other")).hint("merge"), "b").join(state.select("a", "core").hint("merge"), "a")
                   .groupBy("a", F.least("core", "other").alias("level")).agg(F.count(F.lit(1)).alias("n")))
         reached = levels.withColumn("at_least", F.sum("n").over(downwards)).groupBy("a").agg(
             F.max(F.least("level", "at_least")).alias("supported"))
-        state = state.join(reached, "a").select(
+        state = state.join(reached.hint("merge"), "a").select(
             "a", "neighbours", F.col("supported").alias("core"), (F.col("supported") < F.col("core")).alias("changed")).transform(written)
     return state.select(F.col("a").alias("address"), "neighbours", "core")
 

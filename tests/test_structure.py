@@ -98,6 +98,13 @@ def test_cores_equal_peeling(spark, seed):
     assert {r["address"]: (r["neighbours"], r["core"]) for r in rows} == {n: (len(near[n]), core[n]) for n in near}
 
 
+def test_core_rounds_broadcast_nothing(spark, monkeypatch):
+    plans, write = [], ST.written
+    monkeypatch.setattr(ST, "written", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df))
+    ST.core_numbers(frame(spark, random_graph(1))).collect()
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_cut_points_equal_removing_each_address(spark, seed):
     near = undirected(random_graph(seed))
