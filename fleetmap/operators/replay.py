@@ -11,7 +11,8 @@ instead of one job per run:
   for a stored edge) and lasts until the edge is seen again or until the
   first run after which one of its ends is not stored, whichever is first.
 
-Versions are intervals of run steps; exploding them gives every snapshot.
+Versions are intervals of run steps; exploding them gives every snapshot. Each
+version makes up to one row per run, so all tasks share the versions before that.
 Run times are metadata (one value per run), carried as literal arrays.
 """
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetmap.functions import columns as C
 from fleetmap.operators.store import EDGE_COLUMNS, NODE_COLUMNS, Store, run_edge_keys, run_vertex_keys
-from fleetmap.session import ensure_checkpoint_dir
+from fleetmap.session import ensure_checkpoint_dir, shuffle_partitions
 
 
 def _literal_array(values: list[int]) -> Column:
@@ -79,7 +80,8 @@ def store_states(initial: Store, labels: DataFrame, run_ms: list[int], retention
         *NODE_COLUMNS, F.lit(1).alias("start"),
         F.least(F.coalesce(F.col("first"), end_of_time), stored_expiry).alias("end"))
     node_versions = from_runs.unionByName(from_store).where(F.col("end") > F.col("start"))
-    nodes = node_versions.select(F.explode(F.sequence("start", F.col("end") - 1)).alias("step"), *NODE_COLUMNS)
+    tasks = shuffle_partitions(labels.sparkSession)
+    nodes = node_versions.repartition(tasks, "id").select(F.explode(F.sequence("start", F.col("end") - 1)).alias("step"), *NODE_COLUMNS)
 
     # Steps at which each node is not stored: gaps between its versions.
     by_start = Window.partitionBy("id").orderBy("start")
@@ -112,6 +114,6 @@ def store_states(initial: Store, labels: DataFrame, run_ms: list[int], retention
 
     edge_versions = versions.select(*EDGE_COLUMNS, "start", F.least(
         F.col("next"), first_missing("g_src"), first_missing("g_dst")).alias("end"))
-    edges = edge_versions.where(F.col("end") > F.col("start")).select(
+    edges = edge_versions.where(F.col("end") > F.col("start")).repartition(tasks, "src", "dst").select(
         F.explode(F.sequence("start", F.col("end") - 1)).alias("step"), *EDGE_COLUMNS)
     return nodes, edges

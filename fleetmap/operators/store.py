@@ -280,7 +280,8 @@ class SnapshotStore:
 
         ``nodes`` and ``edges`` carry a ``step`` column (1-based index into
         ``steps``, whose entries are (seq, run_id, run_ms)). Only the folders
-        of these seqs are replaced.
+        of these seqs are replaced. The rows are gathered by folder first, in parts of
+        bounded size, since each task sorts its rows by folder before it writes them.
         """
         nulls = {c: F.lit(None).cast(t) for c, t in _SNAPSHOT_TYPES.items()}
         first_seq = steps[0][0]
@@ -289,7 +290,7 @@ class SnapshotStore:
                             *[nulls[c].alias(c) for c in EDGE_COLUMNS]).unionByName(
             edges.select(seq, F.lit("edge").alias("kind"), *[nulls[c].alias(c) for c in NODE_COLUMNS],
                          *EDGE_COLUMNS))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        rows.hint("rebalance", "seq", "kind").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("seq", "kind").parquet(f"{self.root}/data")
         for seq_no, run_id, run_ms in steps:
             self._fs.create(self._path(f"{self.root}/commits/{seq_no}-{int(run_id)}-{int(run_ms)}"), True).close()

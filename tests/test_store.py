@@ -162,3 +162,18 @@ def test_snapshots_by_run_match_brute_force(spark, small_tables, odd_tables, whi
     some_run = sorted(history)[len(history) // 2]
     at = SQ.snapshot_at_run(SQ.replay(spark, tables), some_run)
     assert {r["id"] for r in at.nodes.collect()} == set(history[some_run][0])
+
+
+def test_snapshots_written_together_have_few_files(spark):
+    steps = [(n, n, T1 + n) for n in (1, 2, 3)]
+    rows = spark.range(0, 300, 1, 6).select((F.col("id") % 3 + 1).alias("step"), F.col("id").cast("string").alias("id"))
+    nodes = rows.select("step", "id", F.lit("10.0.0.1").alias("ip"), F.lit("SOURCE").alias("category"),
+                        F.lit("15-01-2024").alias("lastupdatetime"), F.lit(T1).alias("timestamp"))
+    edges = rows.select("step", F.col("id").alias("src"), F.lit("x_d").alias("dst"), F.lit("java").alias("type"))
+    snaps = S.SnapshotStore(spark, new_work_dir(spark, "few-files"))
+    snaps.write_states(nodes, edges, steps)
+    for seq, _, _ in steps:
+        stored = snaps.read(seq)
+        assert ids(stored.nodes) == sorted(str(i) for i in range(300) if i % 3 + 1 == seq)
+        assert stored.edges.count() == 100
+        assert len(stored.nodes.inputFiles()) == 2  # one of nodes and one of edges
