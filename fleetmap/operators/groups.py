@@ -77,7 +77,7 @@ def modularity(links: DataFrame, groups: DataFrame) -> float:
     total = links.agg(F.sum("weight")).first()[0]
     if not total:
         return 0.0
-    at_u, at_v = [groups.select(F.col("unit").alias(end), "target") for end in ("u", "v")]
+    at_u, at_v = [groups.select(F.col("unit").alias(end), "target").hint("merge") for end in ("u", "v")]
     inside = links.join(at_u, "u").join(at_v, ["v", "target"]).agg(F.sum("weight")).first()[0]
     held = links.join(at_u, "u").groupBy("target").agg(F.sum("weight").alias("held"))
     return float(inside or 0) / total - float(held.agg(F.sum(F.pow(F.col("held") / total, 2))).first()[0] or 0)
@@ -97,11 +97,11 @@ def _regroup(links: DataFrame, total: float) -> DataFrame | None:
     best_score, best, idle, number = modularity(links, state), None, 0, 0
     while idle < 2:
         sums = state.groupBy("target").agg(F.sum("degree").alias("held"))
-        near = (outward.join(state.select(F.col("unit").alias("v"), "target"), "v").groupBy(F.col("u").alias("unit"), "target")
+        near = (outward.join(state.select(F.col("unit").alias("v"), "target").hint("merge"), "v").groupBy(F.col("u").alias("unit"), "target")
                 .agg(F.sum("weight").alias("shared")))
         own = state.select("unit", "target", F.lit(0).cast("double").alias("shared"))
-        options = (near.unionByName(own).groupBy("unit", "target").agg(F.sum("shared").alias("shared")).join(sums, "target")
-                   .join(state.select("unit", "degree", F.col("target").alias("current")), "unit"))
+        options = (near.unionByName(own).groupBy("unit", "target").agg(F.sum("shared").alias("shared")).join(sums.hint("merge"), "target")
+                   .join(state.select("unit", "degree", F.col("target").alias("current")).hint("merge"), "unit"))
         stays = F.col("target") == F.col("current")
         held = F.col("held") - F.when(stays, F.col("degree")).otherwise(0)
         gain = F.round(F.col("shared") - F.col("degree") * held / total, 9)
@@ -125,14 +125,15 @@ def move_groups(edges: DataFrame) -> DataFrame:
     Each address starts alone and moves to the neighbouring group that it is linked to
     most, beyond what the group's size explains. The groups then become the units of a
     smaller graph, until no merging helps. A group never spans two islands of the graph.
+    The joins are merges: a broadcast would take all units through the driver in each round.
     """
     links = _both_ways(edges).transform(written)
     groups = links.select(F.col("u").alias("address"), F.col("u").alias("unit")).distinct().transform(written)
     total = links.agg(F.sum("weight")).first()[0]
     while total and (targets := _regroup(links, total)) is not None:
-        groups = groups.join(targets, "unit").select("address", F.col("target").alias("unit")).transform(written)
-        links = (links.join(targets.select(F.col("unit").alias("u"), F.col("target").alias("to_u")), "u")
-                 .join(targets.select(F.col("unit").alias("v"), F.col("target").alias("to_v")), "v")
+        groups = groups.join(targets.hint("merge"), "unit").select("address", F.col("target").alias("unit")).transform(written)
+        links = (links.join(targets.select(F.col("unit").alias("u"), F.col("target").alias("to_u")).hint("merge"), "u")
+                 .join(targets.select(F.col("unit").alias("v"), F.col("target").alias("to_v")).hint("merge"), "v")
                  .groupBy(F.col("to_u").alias("u"), F.col("to_v").alias("v")).agg(F.sum("weight").alias("weight")).transform(written))
     named = groups.groupBy("unit").agg(F.min("address").alias("move_group"), F.count(F.lit(1)).alias("members"))
-    return groups.join(named, "unit").select("address", "move_group", "members")
+    return groups.join(named.hint("merge"), "unit").select("address", "move_group", "members")

@@ -65,3 +65,12 @@ def test_move_groups_find_planted_groups(spark):
 def test_empty_graphs(spark):
     assert GR.similar_servers(spark.createDataFrame([], "a string, b string")).count() == 0
     assert GR.move_groups(spark.createDataFrame([("a", "a", 1)], "a string, b string, weight long")).count() == 0
+
+
+def test_rounds_of_moves_broadcast_nothing(spark, monkeypatch):
+    plans, write = [], GR.written
+    monkeypatch.setattr(GR, "written", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df))
+    edges = [(f"{g}{i}", f"{g}{j}", 1) for g in "xyz" for i in range(4) for j in range(i)] + [("x0", "y0", 1), ("y1", "z0", 1)]
+    groups = GR.move_groups(spark.createDataFrame(edges, "a string, b string, weight long")).collect()
+    assert len({r["move_group"] for r in groups}) == 3
+    assert len(plans) > 4 and not any("Broadcast" in plan for plan in plans)
