@@ -252,6 +252,13 @@ def test_unrelated_texts_with_a_common_passage_stay_apart(spark):
     assert found.where("kept").count() == 3000
 
 
+def test_texts_with_several_common_runs_are_compared_once():
+    run, block, group = np.array([5, 5, 7, 7]), np.array([0, 0, 1, 1]), np.array([1, 2, 1, 2])
+    marks = np.array([[5, 7, -1]] * 4)
+    pairs = near_copies.close_pairs(block, np.zeros(4, int), np.ones(4, bool), group, np.full(4, 100), np.zeros((4, 256), np.uint8), run, marks, 0.8)
+    assert [(a.tolist(), b.tolist()) for a, b, _ in pairs if len(a)] == [([0], [1])]
+
+
 def test_copies_that_consist_of_common_passages_are_found(spark):
     rng = random.Random(10)
     passages = [words(rng, 160) for _ in range(4)]
