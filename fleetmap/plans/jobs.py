@@ -134,7 +134,8 @@ def stage_run_labels(lines: DataFrame, runs: DataFrame, path: str, port_order: s
 
 
 def _write_run_labels(labels: DataFrame, path: str) -> None:
-    labels.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
+    # Gathered by run in parts of bounded size, since each task sorts its rows by folder before it writes them.
+    labels.hint("rebalance", "run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
 
 
 def staged_run_labels(spark: SparkSession, path: str) -> DataFrame:

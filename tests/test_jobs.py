@@ -14,7 +14,14 @@ from fleetmap.operators.ingest import write_quarantine
 from fleetmap.operators.store import SnapshotStore
 from fleetmap.plans import common
 from fleetmap import cli
-from fleetmap.plans.jobs import complete_runs_in_order, refresh_job, replay_store_history_job, run_dependency_graph_job
+from fleetmap.plans.jobs import (
+    _write_run_labels,
+    complete_runs_in_order,
+    refresh_job,
+    replay_store_history_job,
+    run_dependency_graph_job,
+    staged_run_labels,
+)
 from fleetmap.session import new_work_dir
 
 
@@ -143,3 +150,13 @@ def test_text_log_with_audits_from_the_command_line(spark, tmp_path):
     assert read_text(str(tmp_path / "map/audit_pairs")).splitlines() == [
         "Starting debug ", *[f"row: [{a},{b}] - {k}" for (a, b), k in zip(sorted(links), keys, strict=True)]]
     assert len(os.listdir(tmp_path / "map/audit_edges")) > 4
+
+
+def test_labels_of_a_run_are_gathered_before_they_are_written(spark):
+    labels = spark.range(0, 300, 1, 6).select((F.col("id") % 3).alias("run_id"), F.col("id").cast("string").alias("ip_s"), F.lit("10.0.0.1").alias("ip_d"),
+                                              F.lit("java(80)-1").alias("label"), F.lit(1).cast("bigint").alias("conn_count"))
+    path = new_work_dir(spark, "test-run-labels")
+    _write_run_labels(labels, path)
+    staged = staged_run_labels(spark, path)
+    assert sorted(map(tuple, staged.select("run_id", "ip_s").collect())) == sorted((i % 3, str(i)) for i in range(300))
+    assert len(staged.inputFiles()) == 3
