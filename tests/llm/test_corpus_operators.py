@@ -7,7 +7,7 @@ import hashlib
 import os
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -259,6 +259,19 @@ def test_texts_with_several_common_runs_are_compared_once():
     assert [(a.tolist(), b.tolist()) for a, b, _ in pairs if len(a)] == [([0], [1])]
 
 
+def test_texts_with_many_common_runs_are_sent_once(spark):
+    rng = random.Random(11)
+    passage = [(i, run, i) for i in range(100) for run in range(40) if rng.random() < 0.8]
+    others = [(i, 1000 + rng.randrange(60), i) for i in range(80, 160) for _ in range(5)]
+    rows = spark.createDataFrame(sorted({*passage, *others}), "id long, sketch long, group long")
+    families = {r["id"]: set(r["families"]) for r in near_copies._families(rows).collect()}
+    assert {len(families[i]) for i in range(80)} == {1}
+    runs = defaultdict(set)
+    for i, run, _ in rows.collect():
+        runs[run].add(i)
+    assert all(families[a] & families[b] for ids in runs.values() for a in ids for b in ids if len(ids) > 1)
+
+
 def test_copies_that_consist_of_common_passages_are_found(spark):
     rng = random.Random(10)
     passages = [words(rng, 160) for _ in range(4)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from conftest import lines_frame
 from fleetmap.operators import agents as A
 from fleetmap.operators import algorithms as ALG
+from fleetmap.operators.components import component_of_nodes
 from fleetmap.operators.numbering import dense_number
 from fleetmap.plans import common
 from fleetmap.plans import graph_queries as G
@@ -194,3 +195,11 @@ def test_refresh_matches_first_step_of_replay(spark, small_tables):
     assert stamped <= set(nodes)
     diff = {(r["item"], r["change"]) for r in SQ.export_store_snapshot_diff_query(spark, small_tables).collect()}
     assert ("node", "added") in diff or ("node", "updated") in diff
+
+
+def test_components_of_stars_and_chains(spark):
+    stars = [(1, 5), (1, 7), (9, 2), (3, 3), (None, 4), (5, 1)]
+    for edges, expected in ((stars, {1: 1, 5: 1, 7: 1, 2: 2, 9: 2}), (stars[:3] + [(7, 9)], {1: 1, 5: 1, 7: 1, 9: 1, 2: 1}),
+                            ([(i, i + 1) for i in range(40)], dict.fromkeys(range(41), 0)), (stars[3:5], {})):
+        found = component_of_nodes(spark.createDataFrame(edges, "a long, b long")).collect()
+        assert len(found) == len(expected) and {r["node"]: r["component"] for r in found} == expected
